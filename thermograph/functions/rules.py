@@ -92,3 +92,8 @@ def not_finite(c) -> Column:
 def temperature_in_range(c) -> Column:
     x = _col(c)
     return (x >= F.lit(MIN_TEMP)) & (x <= F.lit(MAX_TEMP)) & ~F.isnan(x)
+
+
+def utc_day(c) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))

@@ -81,3 +81,187 @@ def silent_equipment(spark: SparkSession, data_dir: str, since=None,
         newest = telemetry.agg(F.max("ts")).first()[0]
         since = F.lit(newest) - F.expr(f"make_dt_interval(0, {int(quiet_hours)}, 0, 0)")
     return ops.silent_equipment(equipment, telemetry, since)
+
+
+# ---- reference SQL (DuckDB dialect, tables registered as views by name) ----
+# Statements of what the fleet jobs return, used by the tests as an oracle.
+
+_READINGS_CTE = """
+readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL),
+registered AS (
+  SELECT * FROM readings WHERE equipment_id IN (SELECT equipment_id FROM equipment)),
+newest AS (SELECT equipment_id, max(ts) AS newest_ts FROM registered GROUP BY equipment_id),
+latest AS (
+  SELECT r.* FROM registered r JOIN newest n
+    ON r.equipment_id = n.equipment_id AND r.ts = n.newest_ts)"""
+
+_TREND_CTE = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment_id ORDER BY ts DESC, log_id DESC) AS rk
+  FROM readings),
+trend AS (
+  SELECT equipment_id,
+         list(current_temp ORDER BY ts, log_id) AS temps,
+         list(strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S') ORDER BY ts, log_id) AS stamps
+  FROM ranked WHERE rk <= {n} GROUP BY equipment_id)"""
+
+FLEET_OVERVIEW_SQL = f"""
+WITH {_READINGS_CTE}, {_TREND_CTE.format(n=20)},
+scored AS (
+  SELECT e.equipment_id, e.name, e.max_temp_threshold, e.location, e.overheat_count,
+         l.current_temp, timezone('UTC', l.ts) AS ts,
+         CASE WHEN l.current_temp > e.max_temp_threshold THEN 'ALERT'
+              WHEN l.current_temp > e.max_temp_threshold * 0.9 THEN 'WARNING'
+              ELSE 'NORMAL' END AS status,
+         CAST(greatest(0, 100 - 5 * coalesce(e.overheat_count, 0)
+              - CASE WHEN l.current_temp > e.max_temp_threshold THEN 20 ELSE 0 END) AS INTEGER)
+           AS health_score,
+         coalesce(t.temps, []::DOUBLE[]) AS trend_temps,
+         coalesce(t.stamps, []::VARCHAR[]) AS trend_timestamps,
+         l.log_id
+  FROM equipment e LEFT JOIN latest l USING (equipment_id) LEFT JOIN trend t USING (equipment_id))
+SELECT equipment_id, name, max_temp_threshold, location, overheat_count, current_temp, ts,
+       status, health_score,
+       CASE WHEN health_score >= 80 THEN 'Healthy' WHEN health_score >= 50 THEN 'Warning'
+            ELSE 'Critical' END AS health_status,
+       trend_temps, trend_timestamps
+FROM scored ORDER BY equipment_id, log_id
+"""
+
+LATEST_READINGS_SQL = f"""
+WITH {_READINGS_CTE}
+SELECT e.equipment_id, e.name, e.max_temp_threshold, l.current_temp,
+       timezone('UTC', l.ts) AS ts,
+       CASE WHEN l.current_temp > e.max_temp_threshold THEN 'ALERT'
+            WHEN l.current_temp > e.max_temp_threshold * 0.9 THEN 'WARNING'
+            ELSE 'NORMAL' END AS status
+FROM equipment e LEFT JOIN latest l USING (equipment_id)
+"""
+
+LATEST_PER_EQUIPMENT_SQL = """
+WITH readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL)
+SELECT log_id, equipment_id, current_temp, timezone('UTC', ts) AS ts FROM readings
+WHERE (equipment_id, ts) IN (SELECT equipment_id, max(ts) FROM readings GROUP BY equipment_id)
+"""
+
+LAST_SEEN_SQL = """
+SELECT equipment_id, timezone('UTC', max(ts)) AS last_ts FROM telemetry
+WHERE ts IS NOT NULL GROUP BY equipment_id
+"""
+
+FLEET_COUNT_SQL = f"SELECT count(*) AS rows FROM ({FLEET_OVERVIEW_SQL})"
+
+STATUS_COUNTS_SQL = f"""
+WITH o AS ({FLEET_OVERVIEW_SQL})
+SELECT 'status' AS dimension, status AS value, count(DISTINCT equipment_id) AS machines
+FROM o GROUP BY status
+UNION ALL
+SELECT 'health', health_status, count(DISTINCT equipment_id) FROM o GROUP BY health_status
+"""
+
+OVERHEATING_NOW_SQL = f"""
+SELECT equipment_id, name, location, max_temp_threshold, current_temp, ts
+FROM ({FLEET_OVERVIEW_SQL}) WHERE status = 'ALERT'
+"""
+
+LOCATION_OVERVIEW_SQL = f"""
+WITH o AS ({FLEET_OVERVIEW_SQL})
+SELECT CASE WHEN location IS NULL OR location = '' THEN 'Not Specified' ELSE location END
+         AS location,
+       count(DISTINCT equipment_id) AS machines,
+       count(DISTINCT equipment_id) FILTER (WHERE status = 'ALERT') AS alert,
+       count(DISTINCT equipment_id) FILTER (WHERE status = 'WARNING') AS warning,
+       count(DISTINCT equipment_id) FILTER (WHERE status = 'NORMAL') AS normal
+FROM o GROUP BY 1
+"""
+
+HEALTH_SCORE_SQL = """
+WITH last AS (
+  SELECT equipment_id, arg_max(current_temp, (ts, log_id)) AS last_temp
+  FROM telemetry WHERE ts IS NOT NULL GROUP BY equipment_id),
+s AS (
+  SELECT e.equipment_id, l.last_temp,
+         CAST(greatest(0, 100 - 5 * coalesce(e.overheat_count, 0)
+              - CASE WHEN l.last_temp > e.max_temp_threshold THEN 20 ELSE 0 END) AS INTEGER)
+           AS health_score
+  FROM equipment e LEFT JOIN last l USING (equipment_id))
+SELECT *, CASE WHEN health_score >= 80 THEN 'Healthy' WHEN health_score >= 50 THEN 'Warning'
+               ELSE 'Critical' END AS health_status
+FROM s
+"""
+
+RECENT_HISTORY_SQL = """
+WITH readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment_id ORDER BY ts DESC, log_id DESC) AS rk
+  FROM readings)
+SELECT equipment_id, CAST(rk AS INTEGER) AS rank, log_id, current_temp,
+       timezone('UTC', ts) AS ts
+FROM ranked WHERE rk <= 100
+"""
+
+TREND_SERIES_SQL = f"""
+WITH readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL),
+{_TREND_CTE.format(n=20)}
+SELECT equipment_id, temps, stamps AS timestamps FROM trend
+"""
+
+EQUIPMENT_DETAIL_SQL = """
+WITH readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment_id ORDER BY ts DESC, log_id DESC) AS rk
+  FROM readings),
+hist AS (
+  SELECT equipment_id,
+         list({'log_id': log_id, 'current_temp': current_temp, 'ts': timezone('UTC', ts)}
+              ORDER BY ts DESC, log_id DESC) AS history,
+         list(current_temp ORDER BY ts, log_id) AS temps,
+         list(strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S') ORDER BY ts, log_id) AS stamps
+  FROM ranked WHERE rk <= 100 GROUP BY equipment_id),
+s AS (
+  SELECT e.equipment_id, e.name, e.max_temp_threshold, e.location, e.overheat_count,
+         timezone('UTC', e.created_at) AS created_at,
+         CAST(greatest(0, 100 - 5 * coalesce(e.overheat_count, 0)) AS INTEGER) AS health_score,
+         coalesce(h.history, []) AS history,
+         coalesce(h.temps, []::DOUBLE[]) AS trend_temps,
+         coalesce(h.stamps, []::VARCHAR[]) AS trend_timestamps
+  FROM equipment e LEFT JOIN hist h USING (equipment_id))
+SELECT equipment_id, name, max_temp_threshold, location, overheat_count, created_at,
+       health_score,
+       CASE WHEN health_score >= 80 THEN 'Healthy' WHEN health_score >= 50 THEN 'Warning'
+            ELSE 'Critical' END AS health_status,
+       history, trend_temps, trend_timestamps
+FROM s
+"""
+
+FLEET_REPORT_SQL = f"""
+WITH {_READINGS_CTE}
+SELECT e.equipment_id, e.name AS equipment_name,
+       CASE WHEN e.location IS NULL OR e.location = '' THEN 'Not Specified' ELSE e.location END
+         AS location,
+       e.max_temp_threshold AS max_threshold,
+       coalesce(e.overheat_count, 0) AS overheat_count,
+       CAST(greatest(0, 100 - 5 * coalesce(e.overheat_count, 0)
+            - CASE WHEN l.current_temp > e.max_temp_threshold THEN 20 ELSE 0 END) AS INTEGER)
+         AS health_score,
+       coalesce(CAST(l.current_temp AS VARCHAR), 'N/A') AS current_temp,
+       coalesce(strftime(timezone('UTC', l.ts), '%Y-%m-%d %H:%M:%S'), 'N/A')
+         AS last_reading_timestamp
+FROM equipment e LEFT JOIN latest l USING (equipment_id)
+ORDER BY e.equipment_id, l.log_id
+"""
+
+SILENT_EQUIPMENT_SQL = """
+WITH seen AS (
+  SELECT equipment_id, max(ts) AS last_ts FROM telemetry WHERE ts IS NOT NULL
+  GROUP BY equipment_id),
+since AS (SELECT max(ts) - INTERVAL 24 HOUR AS since FROM telemetry)
+SELECT e.equipment_id, e.name, e.location, timezone('UTC', s.last_ts) AS last_ts
+FROM equipment e LEFT JOIN seen s USING (equipment_id), since
+WHERE s.last_ts IS NULL OR s.last_ts < since.since
+"""

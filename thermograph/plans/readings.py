@@ -54,3 +54,110 @@ def sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_critical(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flag_critical(load(spark, data_dir, "telemetry"), load(spark, data_dir, "equipment"))
+
+
+# ---- reference SQL (DuckDB dialect, tables registered as views by name) ----
+
+_SEQUENCED_CTE = """
+readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL),
+sequenced AS (
+  SELECT *, lag(log_id) OVER w AS p_log_id, lag(current_temp) OVER w AS p_temp,
+         lag(ts) OVER w AS p_ts
+  FROM readings WINDOW w AS (PARTITION BY equipment_id ORDER BY ts, log_id))"""
+
+# Rounds half away from zero on the shortest decimal form of the double.
+_ROUND2 = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+
+SCAN_TELEMETRY_SQL = """
+SELECT log_id, equipment_id, current_temp, timezone('UTC', ts) AS ts FROM telemetry
+"""
+
+SCAN_EQUIPMENT_SQL = """
+SELECT equipment_id, name, max_temp_threshold, location, overheat_count,
+       timezone('UTC', created_at) AS created_at FROM equipment
+"""
+
+DEDUPE_TELEMETRY_SQL = """
+SELECT DISTINCT log_id, equipment_id, current_temp, timezone('UTC', ts) AS ts FROM telemetry
+"""
+
+PREVIOUS_READING_SQL = f"""
+WITH {_SEQUENCED_CTE}
+SELECT log_id, equipment_id, timezone('UTC', ts) AS ts,
+       CASE WHEN ts - p_ts < INTERVAL 60 SECOND THEN p_log_id END AS prev_log_id,
+       CASE WHEN ts - p_ts < INTERVAL 60 SECOND THEN p_temp END AS prev_temp,
+       CASE WHEN ts - p_ts < INTERVAL 60 SECOND THEN timezone('UTC', p_ts) END AS prev_ts
+FROM sequenced
+"""
+
+RAPID_HEATING_SQL = f"""
+WITH {_SEQUENCED_CTE},
+m AS (SELECT *, CASE WHEN ts - p_ts < INTERVAL 60 SECOND THEN p_temp END AS prev FROM sequenced)
+SELECT log_id, equipment_id, timezone('UTC', ts) AS ts, current_temp, prev AS previous_temp,
+       coalesce(current_temp - prev, 0.0) AS change,
+       coalesce(current_temp - prev > 10.0, false) AS rapid_heating
+FROM m
+"""
+
+TREND_DIRECTION_SQL = f"""
+WITH {_SEQUENCED_CTE}
+SELECT log_id, equipment_id, timezone('UTC', ts) AS ts, current_temp - p_temp AS change,
+       CASE WHEN current_temp - p_temp > 0.5 THEN 'rising'
+            WHEN current_temp - p_temp < -0.5 THEN 'falling' ELSE 'stable' END AS direction
+FROM sequenced
+"""
+
+ROLLING_TREND_SQL = """
+WITH readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry WHERE ts IS NOT NULL)
+SELECT log_id, equipment_id,
+       list(current_temp) OVER w AS trend_temps,
+       list(strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S')) OVER w AS trend_timestamps
+FROM readings
+WINDOW w AS (PARTITION BY equipment_id ORDER BY ts, log_id
+             ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+EVALUATE_READINGS_SQL = f"""
+WITH {_SEQUENCED_CTE},
+m AS (
+  SELECT s.*, e.max_temp_threshold,
+         CASE WHEN s.ts - s.p_ts < INTERVAL 60 SECOND THEN s.p_temp END AS prev,
+         list(s.current_temp) OVER w AS trend_temps,
+         list(strftime(timezone('UTC', s.ts), '%Y-%m-%dT%H:%M:%S')) OVER w AS trend_timestamps
+  FROM sequenced s JOIN equipment e USING (equipment_id)
+  WINDOW w AS (PARTITION BY s.equipment_id ORDER BY s.ts, s.log_id
+               ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT log_id, equipment_id, timezone('UTC', ts) AS ts, current_temp,
+       current_temp > max_temp_threshold AS critical_temp,
+       coalesce(current_temp - prev > 10.0, false) AS rapid_heating,
+       coalesce({_ROUND2.format(x="current_temp - prev")}, 0.0) AS rate_of_change,
+       prev AS previous_temp, trend_temps, trend_timestamps
+FROM m
+"""
+
+THERMAL_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry)
+SELECT d.log_id, d.equipment_id, d.current_temp, e.max_temp_threshold,
+       CASE WHEN d.current_temp > e.max_temp_threshold THEN 'ALERT'
+            WHEN d.current_temp > e.max_temp_threshold * 0.9 THEN 'WARNING'
+            ELSE 'NORMAL' END AS status
+FROM d JOIN equipment e USING (equipment_id)
+"""
+
+SENSOR_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry)
+SELECT d.log_id, d.equipment_id,
+       CASE WHEN d.current_temp >= e.max_temp_threshold THEN 'ALERT'
+            WHEN d.current_temp >= e.max_temp_threshold * 0.9 THEN 'WARNING'
+            ELSE 'NORMAL' END AS status
+FROM d JOIN equipment e USING (equipment_id)
+"""
+
+FLAG_CRITICAL_SQL = """
+WITH d AS (SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry)
+SELECT d.log_id, d.equipment_id, d.current_temp, timezone('UTC', d.ts) AS ts, e.name,
+       e.max_temp_threshold, e.location, d.current_temp > e.max_temp_threshold AS critical_temp
+FROM d JOIN equipment e USING (equipment_id)
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clock for all time arithmetic and
 # adaptive execution so that joins against small sides become broadcasts only
@@ -30,21 +31,36 @@ def build_session(master: str | None = None, app_name: str = "thermograph",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep streaming state write below this folder.  It
-    must be visible to every executor, so it is read from the session
-    (``spark.checkpoint.dir``) and never invented here.
+    Jobs that cut lineage or keep streaming state write below this folder, so
+    it must be visible to every executor and is read from the session.  Only a
+    single-machine ``local`` session without the setting gets a private
+    temporary folder; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared "
+                               "by all executors")
+        root = tempfile.mkdtemp(prefix="thermograph-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a frame reading it back.
+
+    Used where a plan is reused several times or grows with every loop pass;
+    unlike caching, the stored rows survive the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
