@@ -12,7 +12,7 @@ from thermograph.operators import alerts as ops
 from thermograph.operators.readings import READING_COLUMNS, registered
 from thermograph.operators.sequence import with_previous
 from thermograph.plans import sinks
-from thermograph.session import scratch_path
+from thermograph.session import cut_lineage, scratch_path
 from thermograph.sources.tables import load
 
 
@@ -87,7 +87,9 @@ def backfill_day(telemetry: DataFrame, equipment: DataFrame, day: dt.date,
                              "equipment_id", "left")
     else:
         groups = groups.withColumn("seed", F.lit(None).cast("timestamp"))
-    folded = groups.withColumn("out", ops.fold(F.col("cands"), F.col("seed"), cooldown_minutes))
+    # Stored once: both the day's alerts and the new state are read from it.
+    folded = cut_lineage(groups.withColumn(
+        "out", ops.fold(F.col("cands"), F.col("seed"), cooldown_minutes)).drop("cands"))
     alerts = (folded.select("equipment_id", F.explode("out").alias("a"))
               .select(F.col("a.log_id").alias("log_id"), "equipment_id",
                       F.col("a.ts").alias("ts"), F.col("a.alert_type").alias("alert_type"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clock for all time arithmetic and
@@ -60,7 +61,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return a frame reading it back.
 
     Used where a plan is reused several times or grows with every loop pass;
-    unlike caching, the stored rows survive the loss of executors.
+    unlike caching, the stored rows survive the loss of executors.  The frame
+    is persisted while the checkpoint is written, so its plan runs once
+    instead of once for the result and again for the checkpoint files.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
