@@ -72,7 +72,7 @@ def strip_text(c) -> Column:
     ``trim`` only removes spaces; tabs, newlines and other Unicode spaces must
     go as well.
     """
-    return F.regexp_replace(_col(c), r"^[\p{javaWhitespace}\p{Z}]+|[\p{javaWhitespace}\p{Z}]+$", "")
+    return F.regexp_replace(_col(c), r"^[\p{javaWhitespace}\p{Z}\x{0085}]+|[\p{javaWhitespace}\p{Z}\x{0085}]+$", "")
 
 
 def name_key(c) -> Column:

@@ -137,3 +137,40 @@ def silent_equipment(equipment: DataFrame, telemetry: DataFrame, since) -> DataF
     rows = equipment.select("equipment_id", "name", "location").join(seen, "equipment_id", "left")
     cutoff = F.lit(since).cast("timestamp") if not hasattr(since, "_jc") else since
     return rows.where(F.col("last_ts").isNull() | (F.col("last_ts") < cutoff))
+
+
+def _iso(c):
+    return rules.iso_seconds(F.col(c))
+
+
+def overview_documents(overview: DataFrame) -> DataFrame:
+    """``equipment_id`` and ``doc``: each overview row as a dashboard JSON object."""
+    doc = F.struct(
+        F.col("equipment_id").alias("Equipment_ID"), F.col("name").alias("Name"),
+        F.col("max_temp_threshold").alias("Max_Temp_Threshold"),
+        F.col("location").alias("Location"), F.col("overheat_count").alias("Overheat_Count"),
+        F.col("current_temp").alias("Current_Temp"), _iso("ts").alias("Timestamp"),
+        F.col("status").alias("Status"), F.col("health_score").alias("Health_Score"),
+        F.col("health_status").alias("Health_Status"),
+        F.struct(F.col("trend_temps").alias("temps"),
+                 F.col("trend_timestamps").alias("timestamps")).alias("Trend_Data"))
+    return overview.select("equipment_id", F.to_json(doc, {"ignoreNullFields": "false"})
+                           .alias("doc"))
+
+
+def detail_documents(detail: DataFrame) -> DataFrame:
+    """``equipment_id`` and ``doc``: each detail view as one JSON object."""
+    machine = F.struct(
+        F.col("equipment_id").alias("Equipment_ID"), F.col("name").alias("Name"),
+        F.col("max_temp_threshold").alias("Max_Temp_Threshold"),
+        F.col("location").alias("Location"), F.col("overheat_count").alias("Overheat_Count"),
+        _iso("created_at").alias("Created_At"), F.col("health_score").alias("Health_Score"),
+        F.col("health_status").alias("Health_Status"))
+    history = F.transform("history", lambda h: F.struct(
+        h["log_id"].alias("Log_ID"), F.col("equipment_id").alias("Equipment_ID"),
+        h["current_temp"].alias("Current_Temp"), rules.iso_seconds(h["ts"]).alias("Timestamp")))
+    doc = F.struct(machine.alias("equipment"), history.alias("recent_telemetry"),
+                   F.struct(F.col("trend_temps").alias("temps"),
+                            F.col("trend_timestamps").alias("timestamps")).alias("trend_data"))
+    return detail.select("equipment_id", F.to_json(doc, {"ignoreNullFields": "false"})
+                         .alias("doc"))

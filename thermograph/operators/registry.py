@@ -30,22 +30,25 @@ REGISTRY_COLUMNS = ["equipment_id", "name", "max_temp_threshold", "location", "o
 
 def parse_request_fields(requests: DataFrame, *keep: str) -> DataFrame:
     """Registration fields of each body, keeping an absent key apart from a null value."""
-    parsed = requests.select(*keep, jf.parse_body("body").alias("_v"))
     v = F.col("_v")
-    obj = jf.is_object(v)
+    parsed = requests.select(*keep, jf.parse_body("body").alias("_v"))
+    typed = parsed.select(
+        *keep, jf.is_object(v).alias("is_object"),
+        *[jf.describe(jf.field(v, key)).alias(f"_{key}") for key in (NAME, THRESHOLD, LOCATION)])
+    obj = F.col("is_object")
 
     def flag(key):
-        return obj & jf.present(v, key)
-    return parsed.select(
-        *keep,
-        obj.alias("is_object"),
+        return obj & F.col(f"_{key}.t").isNotNull()
+    return typed.select(
+        *keep, "is_object",
         flag(NAME).alias("has_name"),
-        F.when(obj, jf.text_value(jf.field(v, NAME))).alias("name"),
+        F.when(obj, jf.text_value(F.col(f"_{NAME}"))).alias("name"),
         flag(THRESHOLD).alias("has_threshold"),
-        F.when(obj, jf.finite_number(jf.field(v, THRESHOLD))).alias("max_temp_threshold"),
+        F.when(obj, jf.finite_number(F.col(f"_{THRESHOLD}"))).alias("max_temp_threshold"),
         flag(LOCATION).alias("has_location"),
-        F.when(obj, jf.text_value(jf.field(v, LOCATION))).alias("location"),
-        (obj & jf.present_not_null(v, THRESHOLD)).alias("_threshold_given"))
+        F.when(obj, jf.text_value(F.col(f"_{LOCATION}"))).alias("location"),
+        (obj & F.coalesce(F.col(f"_{THRESHOLD}.t") != F.lit("VOID"), F.lit(False)))
+        .alias("_threshold_given"))
 
 
 def parse_registrations(registrations: DataFrame) -> DataFrame:

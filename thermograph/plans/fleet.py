@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from thermograph.operators import fleet as ops
 from thermograph.operators import latest
+from thermograph.plans import sinks
+from thermograph.session import cut_lineage, scratch_path
 from thermograph.sources.tables import load
 
 
@@ -25,9 +27,31 @@ def equipment_detail(spark: SparkSession, data_dir: str, n: int = latest.HISTORY
     return ops.equipment_detail(equipment, telemetry, n)
 
 
-def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_report(spark: SparkSession, data_dir: str, csv_path: str | None = None,
+                 single_file: bool = True) -> DataFrame:
+    """Build the fleet report, write it as CSV (ordered, CRLF) and return the rows."""
     equipment, telemetry = _tables(spark, data_dir)
-    return ops.fleet_report(equipment, telemetry)
+    report = cut_lineage(ops.fleet_report(equipment, telemetry))
+    sinks.write_report_csv(report, csv_path or scratch_path(spark, "fleet-report"), single_file)
+    return report
+
+
+def overview_documents(spark: SparkSession, data_dir: str, json_path: str | None = None
+                       ) -> DataFrame:
+    """One JSON document per overview row, written as JSON lines with explicit nulls."""
+    equipment, telemetry = _tables(spark, data_dir)
+    docs = cut_lineage(ops.overview_documents(ops.fleet_overview(equipment, telemetry)))
+    sinks.write_json_lines(docs, json_path or scratch_path(spark, "overview-documents"))
+    return docs
+
+
+def detail_documents(spark: SparkSession, data_dir: str, json_path: str | None = None
+                     ) -> DataFrame:
+    """One JSON document per machine's detail view, written as JSON lines."""
+    equipment, telemetry = _tables(spark, data_dir)
+    docs = cut_lineage(ops.detail_documents(ops.equipment_detail(equipment, telemetry)))
+    sinks.write_json_lines(docs, json_path or scratch_path(spark, "detail-documents"))
+    return docs
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,40 +64,45 @@ def present_not_null(v: Column, key: str) -> Column:
 
 
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
+_INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def is_number(f: Column) -> Column:
     return json_type(f).isin(*_NUMBER_TYPES)
 
 
-def finite_number(f: Column) -> Column:
-    """A finite double from a JSON number or a numeric string; null otherwise."""
-    t = json_type(f)
-    text = F.try_variant_get(f, "$", "string")
-    from_text = F.when(F.regexp_like(text, F.lit(NUMERIC_TEXT)),
-                       F.trim(text).try_cast("double"))
-    value = (F.when(t.isin(*_NUMBER_TYPES), F.try_variant_get(f, "$", "double"))
-             .when(t == F.lit("STRING"), from_text))
+def describe(f: Column) -> Column:
+    """A value's JSON type with its text, double and exact decimal forms, computed once.
+
+    Select this into a column first; ``finite_number`` and ``whole_number``
+    then read the struct fields instead of re-inspecting the VARIANT.
+    """
+    return F.struct(json_type(f).alias("t"),
+                    F.try_variant_get(f, "$", "string").alias("s"),
+                    F.try_variant_get(f, "$", "double").alias("d"),
+                    F.try_variant_get(f, "$", "decimal(38,10)").alias("x"),
+                    F.try_variant_get(f, "$", "bigint").alias("i"))
+
+
+def finite_number(desc: Column) -> Column:
+    """A finite double from a JSON number or a numeric string (``describe`` output)."""
+    t, text = desc["t"], desc["s"]
+    value = (F.when(t.isin(*_NUMBER_TYPES), desc["d"])
+             .when((t == F.lit("STRING")) & F.regexp_like(text, F.lit(NUMERIC_TEXT)),
+                   F.trim(text).try_cast("double")))
     return F.when(~(F.isnan(value) | (F.abs(value) == F.lit(float("inf")))), value)
 
 
-def whole_number(f: Column) -> Column:
+def whole_number(desc: Column) -> Column:
     """A BIGINT from an integer, a number with zero fraction or a signed-integer string."""
-    t = json_type(f)
-    text = F.try_variant_get(f, "$", "string")
-    exact = F.try_variant_get(f, "$", "decimal(38,10)")
-    as_double = F.try_variant_get(f, "$", "double")
-    numeric = (F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                      F.try_variant_get(f, "$", "bigint"))
-               .when((t == F.lit("DECIMAL")) & (exact == F.floor(exact)), exact.try_cast("bigint"))
-               .when((t.isin("DOUBLE", "FLOAT")) & (as_double == F.floor(as_double)),
-                     as_double.try_cast("bigint")))
-    return (F.when(t == F.lit("STRING"),
-                   F.when(F.regexp_like(text, F.lit(INTEGER_TEXT)),
-                          F.trim(text).try_cast("bigint")))
-            .otherwise(numeric))
-
-
-def text_value(f: Column) -> Column:
-    """The value when it is a JSON string, else null."""
-    return F.when(json_type(f) == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
+    t, text, exact, dbl = desc["t"], desc["s"], desc["x"], desc["d"]
+    return (F.when(t.isin(*_INT_TYPES), desc["i"])
+            .when((t == F.lit("DECIMAL")) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+            .when(t.isin("DOUBLE", "FLOAT") & (dbl == F.floor(dbl)), dbl.try_cast("bigint"))
+            .when((t == F.lit("STRING")) & F.regexp_like(text, F.lit(INTEGER_TEXT)),
+                  F.trim(text).try_cast("bigint")))
+
+
+def text_value(desc: Column) -> Column:
+    """The value when it is a JSON string, else null (``describe`` output)."""
+    return F.when(desc["t"] == F.lit("STRING"), desc["s"])
