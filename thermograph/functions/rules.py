@@ -80,8 +80,19 @@ def name_key(c) -> Column:
     return F.collate(_col(c), "UNICODE_CI_AI")
 
 
+def utc_wall_clock(c) -> Column:
+    """The instant shifted so that formatting in the session zone shows its UTC clock time."""
+    return F.to_utc_timestamp(_col(c), F.current_timezone())
+
+
 def iso_seconds(c) -> Column:
-    return F.date_format(_col(c), ISO_SECONDS)
+    """``yyyy-MM-ddTHH:mm:ss`` in UTC, whatever the session time zone."""
+    return F.date_format(utc_wall_clock(c), ISO_SECONDS)
+
+
+def report_seconds(c) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    return F.date_format(utc_wall_clock(c), REPORT_SECONDS)
 
 
 def not_finite(c) -> Column:

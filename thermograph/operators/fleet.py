@@ -90,7 +90,7 @@ def fleet_report(equipment: DataFrame, telemetry: DataFrame) -> DataFrame:
         rules.health_score(hot=hot).alias("health_score"),
         F.coalesce(F.col("current_temp").cast("string"), F.lit(NOT_AVAILABLE)).alias(
             "current_temp"),
-        F.coalesce(F.date_format("ts", rules.REPORT_SECONDS), F.lit(NOT_AVAILABLE)).alias(
+        F.coalesce(rules.report_seconds("ts"), F.lit(NOT_AVAILABLE)).alias(
             "last_reading_timestamp"),
         "log_id")
         .orderBy("equipment_id", "log_id")

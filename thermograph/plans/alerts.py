@@ -47,7 +47,7 @@ _STATE_COLS = ["equipment_id", "last_log_id", "last_temp", "last_ts", "last_aler
 
 
 def _day_bounds(day: dt.date):
-    start = dt.datetime(day.year, day.month, day.day)
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     return start, start + dt.timedelta(days=1)
 
 
