@@ -86,7 +86,7 @@ def trend_direction(telemetry: DataFrame, dead_band: float = DEAD_BAND,
 
 def _trend_arrays(points_col: str):
     return (F.transform(points_col, lambda p: p["current_temp"]).alias("trend_temps"),
-            F.transform(points_col, lambda p: rules.iso_seconds(p["ts"])).alias("trend_timestamps"))
+            F.transform(points_col, lambda p: p["iso"]).alias("trend_timestamps"))
 
 
 def rolling_trend(telemetry: DataFrame, n: int = TREND_POINTS,
@@ -97,12 +97,10 @@ def rolling_trend(telemetry: DataFrame, n: int = TREND_POINTS,
 
 
 def _with_trend(readings: DataFrame, n: int, bucket_seconds: int) -> DataFrame:
-    if n == 1:
-        seq = with_lookback(readings, 1, bucket_seconds, name="_lb")
-        return seq.withColumn("_trend", F.array(F.struct("ts", "log_id", "current_temp")))
-    seq = with_lookback(readings, n - 1, bucket_seconds, name="_lb")
-    return seq.withColumn("_trend", F.concat("_lb", F.array(F.struct("ts", "log_id",
-                                                                     "current_temp"))))
+    """Adds ``_trend``: the last ``n`` readings up to each row, with formatted times."""
+    seq = with_lookback(readings, max(n - 1, 1), bucket_seconds, name="_lb", with_iso=True)
+    own = F.array(F.col("_rec"))
+    return seq.withColumn("_trend", F.concat("_lb", own) if n > 1 else own)
 
 
 def evaluate_readings(telemetry: DataFrame, equipment: DataFrame,
@@ -118,14 +116,10 @@ def evaluate_readings(telemetry: DataFrame, equipment: DataFrame,
     The look-back for the trend and the previous reading share one sort.
     """
     readings = registered(telemetry.select(*READING_COLUMNS), equipment, "max_temp_threshold")
-    k = max(n - 1, 1)
-    seq = with_lookback(readings, k, bucket_seconds, name="_lb")
+    seq = _with_trend(readings, n, bucket_seconds)
     prev = F.try_element_at(F.col("_lb"), F.lit(-1))
     seq = (seq.withColumn("prev_temp", F.when(F.size("_lb") > 0, prev["current_temp"]))
               .withColumn("prev_ts", F.when(F.size("_lb") > 0, prev["ts"])))
-    points = (F.concat(F.col("_lb"), F.array(F.struct("ts", "log_id", "current_temp")))
-              if n > 1 else F.array(F.struct("ts", "log_id", "current_temp")))
-    seq = seq.withColumn("_trend", points)
     prev_temp, change, rapid = _rapid_columns(max_age_seconds, rise)
     return seq.select(
         "log_id", "equipment_id", "ts", "current_temp",
