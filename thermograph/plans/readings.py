@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermograph.operators import profiles
 from thermograph.operators import readings as ops
 from thermograph.sources import tables
 from thermograph.sources.tables import load, table_path
@@ -161,3 +162,34 @@ SELECT d.log_id, d.equipment_id, d.current_temp, timezone('UTC', d.ts) AS ts, e.
        e.max_temp_threshold, e.location, d.current_temp > e.max_temp_threshold AS critical_temp
 FROM d JOIN equipment e USING (equipment_id)
 """
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str,
+                   gap_minutes: int = profiles.GAP_MINUTES) -> DataFrame:
+    return profiles.reporting_gaps(load(spark, data_dir, "telemetry"), gap_minutes)
+
+
+def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.daily_profile(load(spark, data_dir, "telemetry"),
+                                  load(spark, data_dir, "equipment"))
+
+
+REPORTING_GAPS_SQL = f"""
+WITH {_SEQUENCED_CTE}
+SELECT equipment_id, p_log_id AS before_log_id, timezone('UTC', p_ts) AS gap_start,
+       log_id AS after_log_id, timezone('UTC', ts) AS gap_end,
+       CAST(epoch(ts) - epoch(p_ts) AS BIGINT) AS gap_seconds
+FROM sequenced WHERE p_ts IS NOT NULL AND epoch(ts) - epoch(p_ts) >= 1800
+"""
+
+DAILY_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry
+           WHERE ts IS NOT NULL)
+SELECT d.equipment_id, CAST(timezone('UTC', d.ts) AS DATE) AS day, count(*) AS readings,
+       min(d.current_temp) AS min_temp, max(d.current_temp) AS max_temp,
+       avg(d.current_temp) AS mean_temp,
+       count(*) FILTER (WHERE d.current_temp > e.max_temp_threshold) AS above_threshold,
+       count(*) FILTER (WHERE d.current_temp <= e.max_temp_threshold
+                          AND d.current_temp > e.max_temp_threshold * 0.9) AS warm
+FROM d JOIN equipment e USING (equipment_id) GROUP BY 1, 2
+"""
