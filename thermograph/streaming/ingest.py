@@ -9,8 +9,9 @@ so a micro-batch repeated after a failure replaces its own rows:
 * ``results/batch_id=N``   every message with its verdict and ``log_id``
 * ``readings/ts_date=D/batch_id=N``   accepted readings, partitioned by date
 * ``quarantine/batch_id=N``   rejected messages with body and error
-* ``accepted/batch_id=N``   the batch's accepted count; written last, it
-  commits the batch for the numbering of the next one
+* ``accepted/batch_id=N``   the running total of accepted readings through
+  batch N; written last, it commits the batch, and the next batch reads only
+  this one file to continue the numbering
 """
 
 from __future__ import annotations
@@ -37,11 +38,19 @@ def feed(spark: SparkSession, path: str, schema=schemas.READING_PAYLOADS,
 
 
 def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
-    from thermograph.plans.sinks import path_exists
-    if not path_exists(spark, f"{out_dir}/accepted"):
+    """Readings accepted by all committed batches before ``batch_id`` (one small read)."""
+    from thermograph.streaming.tables import filesystem
+    root, fs = filesystem(spark, f"{out_dir}/accepted")
+    if not fs.exists(root):
         return 0
-    done = spark.read.parquet(f"{out_dir}/accepted").where(F.col("batch_id") < batch_id)
-    return int(done.agg(F.coalesce(F.sum("accepted"), F.lit(0))).first()[0])
+    jvm = spark.sparkContext._jvm
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("batch_id=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    done = [b for b in done if b < batch_id]
+    if not done:
+        return 0
+    return int(spark.read.parquet(f"{out_dir}/accepted/batch_id={max(done)}").first()["through"])
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry_path: str,
@@ -61,8 +70,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry_
         (rows.where(F.col("error").isNotNull()).select("seq", "ts", "body", "error")
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         count = accepted.count()
-        (spark.createDataFrame([(count,)], "accepted long").write.mode("overwrite")
-         .parquet(f"{out_dir}/accepted/batch_id={batch_id}"))
+        through = base - base_log_id + count
+        (spark.createDataFrame([(count, through)], "accepted long, through long")
+         .write.mode("overwrite").parquet(f"{out_dir}/accepted/batch_id={batch_id}"))
     finally:
         rows.unpersist()
 

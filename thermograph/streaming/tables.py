@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop path object and file system behind ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -20,7 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, ascending."""
-    p, fs = _fs(spark, root)
+    p, fs = filesystem(spark, root)
     if not fs.exists(p):
         return []
     out = []
