@@ -169,3 +169,17 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.first().d == dt.date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_outbox_message_carries_the_alert(spark):
+    tel, eq = _timeline(spark), _machine(spark)
+    got = alerts.alert_outbox(alerts.throttle_alerts(spark, tel, eq), eq,
+                              "ops@example.com, night@example.com").orderBy("ts").collect()
+    assert [r.alert_type for r in got] == ["RAPID_HEATING", "CRITICAL"]
+    for r in got:
+        assert r.recipients == ["ops@example.com", " night@example.com"]
+        assert r.alert_type in r.subject and r.name in r.subject
+        for part in (r.name, r.location, str(r.current_temp), str(r.max_temp_threshold),
+                     r.ts.strftime("%Y-%m-%d %H:%M:%S")):
+            assert part in r.body
+    assert got[0].body != got[1].body.replace("CRITICAL", "RAPID_HEATING")
