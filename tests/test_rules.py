@@ -183,3 +183,14 @@ def test_outbox_message_carries_the_alert(spark):
                      r.ts.strftime("%Y-%m-%d %H:%M:%S")):
             assert part in r.body
     assert got[0].body != got[1].body.replace("CRITICAL", "RAPID_HEATING")
+
+
+@pytest.mark.parametrize("bucket", [30, 3600])
+def test_breach_runs_cross_buckets(spark, bucket):
+    from thermograph.operators.profiles import breach_episodes
+    temps = [70, 85, 86, 90, 70, 81, 82, 79, 95]
+    tel = _readings(spark, [(i + 1, 1, float(t), T0 + dt.timedelta(seconds=20 * i))
+                            for i, t in enumerate(temps)])
+    got = sorted((r.first_log_id, r.last_log_id, r.peak_temp, r.readings, r.duration_seconds)
+                 for r in breach_episodes(tel, _machine(spark), bucket_seconds=bucket).collect())
+    assert got == [(2, 4, 90.0, 3, 40), (6, 7, 82.0, 2, 20), (9, 9, 95.0, 1, 0)]

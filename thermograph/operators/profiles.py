@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions import rules
@@ -47,3 +47,49 @@ def daily_profile(telemetry: DataFrame, equipment: DataFrame) -> DataFrame:
                  F.avg("current_temp").alias("mean_temp"),
                  F.count_if(status == F.lit(rules.ALERT)).alias("above_threshold"),
                  F.count_if(status == F.lit(rules.WARNING)).alias("warm")))
+
+
+def breach_episodes(telemetry: DataFrame, equipment: DataFrame,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Maximal runs of consecutive readings strictly above the machine's threshold.
+
+    One row per run of a registered machine: first and last reading, their
+    times, the peak temperature, the number of readings and the length in
+    seconds.  Consecutive means adjacent in ``(ts, log_id)`` order among
+    distinct timed readings.
+
+    A run id is the number of run starts up to a reading.  Starts are counted
+    inside each (machine, hour) partition, and the starts of earlier hours are
+    added from a running total over one row per (machine, hour), so no window
+    spans a machine's whole history; the runs are then summed up with partial
+    aggregates.
+    """
+    rows = registered(telemetry.select(*READING_COLUMNS), equipment, "max_temp_threshold")
+    seq = with_previous(rows, bucket_seconds)
+    hot = F.col("current_temp") > F.col("max_temp_threshold")
+    start = hot & ~F.coalesce(F.col("prev_temp") > F.col("max_temp_threshold"), F.lit(False))
+    keyed = (seq.withColumn("_bucket", F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)))
+             .withColumn("_start", start.cast("long")).withColumn("_hot", hot))
+    w = (Window.partitionBy("equipment_id", "_bucket").orderBy("ts", "log_id")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    per_bucket = keyed.groupBy("equipment_id", "_bucket").agg(F.sum("_start").alias("_n"))
+    before = per_bucket.select(
+        "equipment_id", "_bucket",
+        F.coalesce(F.sum("_n").over(Window.partitionBy("equipment_id").orderBy("_bucket")
+                                    .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    runs = (keyed.withColumn("_local", F.sum("_start").over(w))
+            .join(before, ["equipment_id", "_bucket"])
+            .where("_hot")
+            .withColumn("run", F.col("_before") + F.col("_local")))
+    first = F.struct("ts", "log_id")
+    return (runs.groupBy("equipment_id", "run")
+            .agg(F.min(first).alias("_first"), F.max(first).alias("_last"),
+                 F.max("current_temp").alias("peak_temp"), F.count(F.lit(1)).alias("readings"))
+            .select("equipment_id",
+                    F.col("_first.log_id").alias("first_log_id"),
+                    F.col("_first.ts").alias("start_ts"),
+                    F.col("_last.log_id").alias("last_log_id"),
+                    F.col("_last.ts").alias("end_ts"), "peak_temp", "readings",
+                    (F.unix_seconds("_last.ts") - F.unix_seconds("_first.ts")).cast("bigint")
+                    .alias("duration_seconds")))

@@ -174,6 +174,31 @@ def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                   load(spark, data_dir, "equipment"))
 
 
+def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.breach_episodes(load(spark, data_dir, "telemetry"),
+                                    load(spark, data_dir, "equipment"))
+
+
+BREACH_EPISODES_SQL = """
+WITH r AS (
+  SELECT DISTINCT t.log_id, t.equipment_id, t.current_temp, t.ts, e.max_temp_threshold
+  FROM telemetry t JOIN equipment e USING (equipment_id) WHERE t.ts IS NOT NULL),
+s AS (
+  SELECT *, current_temp > max_temp_threshold AS hot,
+         coalesce(lag(current_temp) OVER w > max_temp_threshold, false) AS prev_hot
+  FROM r WINDOW w AS (PARTITION BY equipment_id ORDER BY ts, log_id)),
+k AS (
+  SELECT *, sum(CASE WHEN hot AND NOT prev_hot THEN 1 ELSE 0 END)
+              OVER (PARTITION BY equipment_id ORDER BY ts, log_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM s)
+SELECT equipment_id, arg_min(log_id, (ts, log_id)) AS first_log_id,
+       timezone('UTC', min(ts)) AS start_ts, arg_max(log_id, (ts, log_id)) AS last_log_id,
+       timezone('UTC', max(ts)) AS end_ts, max(current_temp) AS peak_temp,
+       count(*) AS readings, CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_seconds
+FROM k WHERE hot GROUP BY equipment_id, run
+"""
+
 REPORTING_GAPS_SQL = f"""
 WITH {_SEQUENCED_CTE}
 SELECT equipment_id, p_log_id AS before_log_id, timezone('UTC', p_ts) AS gap_start,
