@@ -53,16 +53,6 @@ def field(v: Column, key: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
-def present(v: Column, key: str) -> Column:
-    """The key exists in the object, even with a JSON null value."""
-    return F.coalesce(field(v, key).isNotNull(), F.lit(False))
-
-
-def present_not_null(v: Column, key: str) -> Column:
-    f = field(v, key)
-    return F.coalesce(f.isNotNull() & ~F.is_variant_null(f), F.lit(False))
-
-
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"]
 _INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
