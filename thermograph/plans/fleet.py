@@ -9,11 +9,11 @@ from thermograph.operators import fleet as ops
 from thermograph.operators import latest
 from thermograph.plans import sinks
 from thermograph.session import cut_lineage, scratch_path
-from thermograph.sources.tables import load
+from thermograph.sources.tables import load, scan_tables
 
 
 def _tables(spark: SparkSession, data_dir: str):
-    return load(spark, data_dir, "equipment"), load(spark, data_dir, "telemetry")
+    return scan_tables(spark, data_dir)
 
 
 def fleet_overview(spark: SparkSession, data_dir: str, n: int = latest.TREND_POINTS) -> DataFrame:
@@ -41,7 +41,7 @@ def overview_documents(spark: SparkSession, data_dir: str, json_path: str | None
     """One JSON document per overview row, written as JSON lines with explicit nulls."""
     equipment, telemetry = _tables(spark, data_dir)
     docs = cut_lineage(ops.overview_documents(ops.fleet_overview(equipment, telemetry)))
-    sinks.write_json_lines(docs, json_path or scratch_path(spark, "overview-documents"))
+    sinks.write_json_documents(docs, json_path or scratch_path(spark, "overview-documents"))
     return docs
 
 
@@ -50,7 +50,7 @@ def detail_documents(spark: SparkSession, data_dir: str, json_path: str | None =
     """One JSON document per machine's detail view, written as JSON lines."""
     equipment, telemetry = _tables(spark, data_dir)
     docs = cut_lineage(ops.detail_documents(ops.equipment_detail(equipment, telemetry)))
-    sinks.write_json_lines(docs, json_path or scratch_path(spark, "detail-documents"))
+    sinks.write_json_documents(docs, json_path or scratch_path(spark, "detail-documents"))
     return docs
 
 

@@ -55,3 +55,9 @@ def scan_telemetry(spark: SparkSession, path: str) -> DataFrame:
 def scan_equipment(spark: SparkSession, path: str) -> DataFrame:
     """The equipment registry exactly as written, nulls kept."""
     return read_table(spark, path, schemas.EQUIPMENT)
+
+
+def scan_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The registry and the readings under ``data_dir``, both with their fixed schemas."""
+    return (scan_equipment(spark, table_path(data_dir, "equipment")),
+            scan_telemetry(spark, table_path(data_dir, "telemetry")))
