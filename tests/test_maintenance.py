@@ -108,6 +108,8 @@ def test_retention_is_idempotent_and_counts(spark, data_dir, tmp_path):
     stored_doomed = _q(f"SELECT count(*) FROM '{data_dir}/telemetry.parquet' "
                        f"WHERE ts < TIMESTAMPTZ '2026-03-09 12:00:00+00'")[0][0]
     assert n_first == total - stored_doomed
+    report = spark.read.parquet(str(tmp_path / "a" / "report")).first()
+    assert (report.cutoff, report.deleted) == (count.cutoff, count.deleted)
 
 
 def test_retention_boundary(spark):

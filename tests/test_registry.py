@@ -185,3 +185,18 @@ def test_search_by_id_and_substring(spark, sf01):
     accent = registry.search_equipment(spark, sf01, "SÉCHOIR").where(
         F.col("name").contains("chinery")).count()
     assert accent == 0
+
+
+def test_registration_appends_once(spark, sf01, tmp_path):
+    reg = str(tmp_path / "registry")
+    spark.read.parquet(f"{sf01}/equipment.parquet").write.parquet(reg)
+    before = spark.read.parquet(reg).count()
+    judged = registry.register_equipment(spark, sf01, registry_path=reg,
+                                         rejects_path=str(tmp_path / "rejects"))
+    accepted = judged.where("error IS NULL").count()
+    assert spark.read.parquet(reg).count() == before + accepted
+    registry.register_equipment(spark, sf01, registry_path=reg,
+                                rejects_path=str(tmp_path / "rejects"))
+    ids = [r.equipment_id for r in spark.read.parquet(reg).collect()]
+    assert len(ids) == len(set(ids)) == before + accepted
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == judged.count() - accepted

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators import registry as ops
+from thermograph.plans import sinks
 from thermograph.session import cut_lineage, scratch_path
 from thermograph.sources.tables import load
 
@@ -29,18 +30,24 @@ def check_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_equipment(spark: SparkSession, data_dir: str, base_id: int | None = None,
                        registry_path: str | None = None, rejects_path: str | None = None
                        ) -> DataFrame:
-    """Judge the registrations, then write the grown registry and the refused requests.
+    """Judge the registrations, add the accepted machines to a registry table, keep rejects.
 
-    The new registry (old rows plus accepted machines) and the rejects go to
-    fresh locations; the stored registry is never written over while read.
+    Accepted machines are appended to the registry table at ``registry_path``
+    (keyed by ``equipment_id``, so a rerun adds nothing twice).  Without a path
+    a new registry table is started that holds the stored machines plus the new
+    ones; the stored registry is never written over.  Refused requests and
+    their errors go to ``rejects_path``.
     """
     equipment = load(spark, data_dir, "equipment")
     judged = cut_lineage(ops.register_equipment(load(spark, data_dir, "registrations"),
                                                 equipment, base_id))
     added = judged.where(F.col("error").isNull()).select(*ops.REGISTRY_COLUMNS)
-    equipment.unionByName(added).write.parquet(registry_path or scratch_path(spark, "registry"))
-    judged.where(F.col("error").isNotNull()).select("seq", "error").write.parquet(
-        rejects_path or scratch_path(spark, "registration-rejects"))
+    if registry_path is None:
+        registry_path = scratch_path(spark, "registry")
+        sinks.append_new(spark, equipment, registry_path, ["equipment_id"])
+    sinks.append_new(spark, added, registry_path, ["equipment_id"])
+    sinks.append_new(spark, judged.where(F.col("error").isNotNull()).select("seq", "error"),
+                     rejects_path or scratch_path(spark, "registration-rejects"), ["seq"])
     return judged
 
 
