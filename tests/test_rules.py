@@ -194,3 +194,13 @@ def test_breach_runs_cross_buckets(spark, bucket):
     got = sorted((r.first_log_id, r.last_log_id, r.peak_temp, r.readings, r.duration_seconds)
                  for r in breach_episodes(tel, _machine(spark), bucket_seconds=bucket).collect())
     assert got == [(2, 4, 90.0, 3, 40), (6, 7, 82.0, 2, 20), (9, 9, 95.0, 1, 0)]
+
+
+def test_silent_equipment_includes_machines_that_never_reported(spark):
+    eq = _machine(spark, eid=1).unionByName(_machine(spark, eid=2)).unionByName(
+        _machine(spark, eid=3))
+    since = T0 + dt.timedelta(hours=1)
+    tel = _readings(spark, [(1, 1, 50.0, T0), (2, 2, 50.0, T0), (3, 2, 51.0, since),
+                            (4, 1, 52.0, None)])
+    got = {r.equipment_id: r.last_ts for r in fleet.silent_equipment(eq, tel, since).collect()}
+    assert got == {1: T0, 3: None}
