@@ -200,3 +200,19 @@ def test_registration_appends_once(spark, sf01, tmp_path):
     ids = [r.equipment_id for r in spark.read.parquet(reg).collect()]
     assert len(ids) == len(set(ids)) == before + accepted
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == judged.count() - accepted
+
+
+def test_registry_document_defaults_and_dropped_items(spark):
+    # Made-up fetched documents: falsy fields fall back, an id of 0 drops the item,
+    # a truncated document yields nothing, and "equipment" wins over "data" even empty.
+    docs = spark.createDataFrame(
+        [(1, None, '{"items": [{"id": 7, "max_temp_threshold": 0}, {"id": 0}]}'),
+         (2, None, '{"equipment": [], "data": [{"id": 5}]}'),
+         (3, None, '[{"Equipment_ID": 9, "Name": "", "name": "Oven", "Location": "Dock"}]'),
+         (4, None, '{"equipment": [{"id": 3'),
+         (5, None, '{"id": "12", "location": null}')],
+        "doc_id long, fetched_at timestamp, body string")
+    got = sorted(tuple(r) for r in ops.normalize_registry(docs).collect())
+    assert got == [(1, 0, 7, "Equipment #7", 80.0, "Unknown"),
+                   (3, 0, 9, "Oven", 80.0, "Dock"),
+                   (5, 0, 12, "Equipment #12", 80.0, "Unknown")]
