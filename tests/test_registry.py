@@ -216,3 +216,28 @@ def test_registry_document_defaults_and_dropped_items(spark):
     assert got == [(1, 0, 7, "Equipment #7", 80.0, "Unknown"),
                    (3, 0, 9, "Oven", 80.0, "Dock"),
                    (5, 0, 12, "Equipment #12", 80.0, "Unknown")]
+
+
+def test_patch_field_rules(spark):
+    # Made-up registry and patch requests.
+    eq = spark.createDataFrame([(1, "Motor A", 80.0, "Hall", 2, None),
+                                (2, "Motor B", 70.0, "Dock", 0, None)],
+                               "equipment_id long, name string, max_temp_threshold double, "
+                               "location string, overheat_count int, created_at timestamp")
+    patches = spark.createDataFrame(
+        [(1, None, 1, '{"name": "  "}'),
+         (2, None, 1, '{"name": " ", "max_temp_threshold": 95}'),
+         (3, None, 1, '{"max_temp_threshold": 95, "location": " "}'),
+         (4, None, 2, '{"name": "mötor a"}'),
+         (5, None, 2, '{"location": "Roof", "max_temp_threshold": "60.5"}'),
+         (6, None, 0, '{"name": "X"}'),
+         (7, None, 9, '{"name": "X"}'),
+         (8, None, 2, '{}')],
+        "seq long, ts timestamp, equipment_id long, body string")
+    outcomes = {r.seq: r.error for r in ops.patch_outcomes(patches, eq).collect()}
+    assert outcomes == {1: "nothing_to_update", 2: None, 3: "location_empty", 4: "name_taken",
+                        5: None, 6: "id_not_positive", 7: "unknown_equipment",
+                        8: "invalid_body"}
+    after = {r.equipment_id: (r.name, r.max_temp_threshold, r.location, r.overheat_count)
+             for r in ops.patch_equipment(patches, eq).collect()}
+    assert after == {1: ("Motor A", 95.0, "Hall", 2), 2: ("Motor B", 60.5, "Roof", 0)}
