@@ -241,3 +241,25 @@ def test_patch_field_rules(spark):
     after = {r.equipment_id: (r.name, r.max_temp_threshold, r.location, r.overheat_count)
              for r in ops.patch_equipment(patches, eq).collect()}
     assert after == {1: ("Motor A", 95.0, "Hall", 2), 2: ("Motor B", 60.5, "Roof", 0)}
+
+
+def test_registration_clashes_ignore_case_accents_and_padding(spark):
+    # Made-up registry and registration requests.
+    eq = spark.createDataFrame([(4, "Motor A", 80.0, "Hall", 0, None)],
+                               "equipment_id long, name string, max_temp_threshold double, "
+                               "location string, overheat_count int, created_at timestamp")
+    regs = spark.createDataFrame(
+        [(1, None, '{"name": "mötor a", "max_temp_threshold": 80, "location": "Dock"}'),
+         (2, None, '{"name": "\\tPress", "max_temp_threshold": "90", "location": "Dock"}'),
+         (3, None, '{"name": "PRÉSS ", "max_temp_threshold": 90, "location": "Dock"}'),
+         (4, None, '{"name": "Oven", "max_temp_threshold": 0, "location": " "}'),
+         (5, None, '{"name": "oven", "max_temp_threshold": 50, "location": "Roof"}')],
+        "seq long, ts timestamp, body string")
+    got = {r.seq: (r.error, r.equipment_id, r.name) for r in
+           ops.register_equipment(regs, eq).collect()}
+    assert got == {1: ("name_taken", None, None), 2: (None, 5, "Press"),
+                   3: ("name_taken", None, None), 4: ("location_empty", None, None),
+                   5: (None, 6, "oven")}
+    clashes = {r.seq: (r.equipment_id, r.earlier_seq) for r in
+               ops.name_conflicts(regs, eq).collect()}
+    assert clashes == {1: (4, None), 3: (None, 2)}
