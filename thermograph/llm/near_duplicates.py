@@ -150,9 +150,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicates` keeps, one for each doc_id."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicates`.
+
+    Rows that repeat a kept doc_id are cut down to one of them.
+    """
+    groups = cut_lineage(near_duplicates(docs).select("doc_id", "kept"))
+    kept = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = cut_lineage(kept.where("n > 1").select("doc_id"))
+    gone = groups.where("NOT kept").select("doc_id").union(repeated).distinct()
+    once = docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id").eqNullSafe(F.col("gone_id")),
+                     "left_anti")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
