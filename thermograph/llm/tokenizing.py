@@ -8,80 +8,99 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# White space as the tokenizers' patterns see it (Python's ``\s`` also takes \x1c-\x1f).
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-WORDS = re.compile(f"[^{SPACE}]+")
-
-
-class _Memory(dict):
-    """Ids by word; a word forgotten since it was looked up is encoded again."""
-
-    def __init__(self, owner: WordwiseTokenizer):
-        super().__init__()
-        self.owner = owner
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = self.owner._ids([word])[0]
-        return self[word]
+# A space that doesn't stand alone before a word; white space as the tokenizers' patterns see it.
+LOOSE_SPACE = re.compile(r" (?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|\Z)")
+TEXTS_AT_ONCE = 1000
 
 
 class WordwiseTokenizer:
     """Encodes texts through a memory of word ids.
 
-    Both supported kinds of vocabulary cut a text at the end of every run of
-    non-space characters before they merge anything, so the ids of a text are
-    the ids of its words in order.  Other tokenizers encode each text whole.
-    The memory starts afresh once it holds ``most_words`` words.  Strings of
-    special tokens inside a text count as ordinary text.
+    Both supported kinds of vocabulary cut a text before they merge anything:
+    one drops white space, the other joins a single space to the word after it.
+    So the ids of a text are the ids of its words in order, and each distinct
+    word is encoded once.  Texts with looser spacing, and texts for any other
+    tokenizer, are encoded whole.  The memory starts afresh once it holds
+    ``most_words`` words.  Strings of special tokens inside a text count as
+    ordinary text.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             settings = file.read()
         self.tokenizer = Tokenizer.from_str(settings)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = _word_rule(json.loads(settings))
+        self.spacing = _spacing(json.loads(settings))
         self.most_words = most_words
-        self.known = _Memory(self)
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if self.pieces is None:
-            return self._ids(texts)
-        out = []
-        for text in texts:
-            words = self.pieces.findall(text)
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                self._learn({word for word, known in zip(words, ids) if known is None})
-                ids = map(self.known.__getitem__, words)
-            out.append(b"".join(ids))
+        out: list[bytes] = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[at:at + TEXTS_AT_ONCE]
+            if self.spacing is None:
+                out += self._ids(some)
+                continue
+            loose = [self.spacing == "joined" and bool(LOOSE_SPACE.search(t)) for t in some]
+            whole = iter(self._ids([t for t, odd in zip(some, loose) if odd]))
+            wordwise = iter(self._by_words([t for t, odd in zip(some, loose) if not odd]))
+            out += [next(whole if odd else wordwise) for odd in loose]
         return out
 
-    def _learn(self, new: set[str]) -> None:
-        words = list(new)
-        if len(self.known) + len(words) > self.most_words:
-            self.known = _Memory(self)
-        self.known.update(zip(words, self._ids(words)))
+    def _by_words(self, texts: list[str]) -> list[bytes]:
+        joined = self.spacing == "joined"
+        column = pa.array(texts, pa.large_string())
+        words = pc.split_pattern(column, " ") if joined else pc.ascii_split_whitespace(column)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self._known_ids([f" {word}" for word in distinct] if joined else distinct)
+        # Every word's ids lie in one array; the text is read off it span by span.
+        store = np.frombuffer(b"".join(ids), dtype="<u4")
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        order = coded.indices.to_numpy()
+        spans = sizes[order]
+        ends = np.concatenate([[0], np.cumsum(spans)])
+        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
+        read = store[np.repeat(shift, spans) + np.arange(ends[-1])].tobytes()
+        first = words.offsets.to_numpy()
+        bounds = (4 * ends[first]).tolist()
+        if not joined:
+            return [read[a:b] for a, b in zip(bounds, bounds[1:])]
+        # The first word has no space before it.
+        starts = self._known_ids([text.partition(" ")[0] for text in texts])
+        return [start + read[4 * a:b] for start, a, b in zip(starts, ends[first[:-1] + 1].tolist(), bounds[1:])]
+
+    def _known_ids(self, words: list[str]) -> list[bytes]:
+        ids = list(map(self.known.get, words))
+        new = list({word for word, found in zip(words, ids) if found is None})
+        if new:
+            found = dict(zip(new, self._ids(new)))
+            ids = [found[word] if known is None else known for word, known in zip(words, ids)]
+            if len(self.known) + len(new) > self.most_words:
+                self.known = {}
+            self.known.update(found)
+        return ids
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _word_rule(settings: dict) -> re.Pattern | None:
-    """How texts fall into independent words, or None when the vocabulary doesn't say."""
+def _spacing(settings: dict) -> str | None:
+    """How the vocabulary treats the space before a word: joined, dropped, or None for unknown."""
     steps = settings.get("pre_tokenizer") or {}
     if steps.get("type") == "ByteLevel":
         plain = steps["use_regex"] and not steps["add_prefix_space"] and not settings["normalizer"]
-        return SPACED_WORDS if plain else None
+        return "joined" if plain else None
     first = (steps.get("pretokenizers") or [{}])[0]
     drops_space = first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
-    return WORDS if drops_space and settings["model"].get("end_of_word_suffix") else None
+    return "dropped" if drops_space and settings["model"].get("end_of_word_suffix") else None
 
 
 @functools.lru_cache(maxsize=4)
