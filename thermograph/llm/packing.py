@@ -46,9 +46,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.encode([text.as_py() or ""])[0] + end
-                start = 0
+            texts = (text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts)):
+                ids, start = ids + end, 0
                 for length in piece_lengths(len(ids) // 4, max_length):
                     rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)],
                                  len(ids) // 4))

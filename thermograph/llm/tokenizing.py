@@ -6,6 +6,7 @@ import functools
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 # A space that doesn't stand alone before a word; white space as the tokenizers' patterns see it.
 LOOSE_SPACE = re.compile(r" (?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|\Z)")
-TEXTS_AT_ONCE = 1000
+CHARS_AT_ONCE = 4_000_000
 
 
 class WordwiseTokenizer:
@@ -39,19 +40,24 @@ class WordwiseTokenizer:
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[at:at + TEXTS_AT_ONCE]
-            if self.spacing is None:
-                out += self._ids(some)
-                continue
-            loose = [self.spacing == "joined" and bool(LOOSE_SPACE.search(t)) for t in some]
-            whole = iter(self._ids([t for t, odd in zip(some, loose) if odd]))
-            wordwise = iter(self._by_words([t for t, odd in zip(some, loose) if not odd]))
-            out += [next(whole if odd else wordwise) for odd in loose]
-        return out
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= CHARS_AT_ONCE:
+                yield from self._encode_some(some)
+                some, size = [], 0
+        yield from self._encode_some(some)
+
+    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
+        if self.spacing is None:
+            return iter(self._ids(texts))
+        loose = [self.spacing == "joined" and bool(LOOSE_SPACE.search(text)) for text in texts]
+        whole = iter(self._ids([text for text, odd in zip(texts, loose) if odd]))
+        wordwise = iter(self._by_words([text for text, odd in zip(texts, loose) if not odd]))
+        return (next(whole if odd else wordwise) for odd in loose)
 
     def _by_words(self, texts: list[str]) -> list[bytes]:
         joined = self.spacing == "joined"
