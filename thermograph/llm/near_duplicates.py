@@ -5,13 +5,14 @@ gives each shingle a place on a circle; a second one labels the places.  All
 coordinates of the signature come from shifting the second permutation along
 the circle: coordinate k is the least label found k steps on from any shingle.
 Equal runs of ``ROWS`` coordinates put texts in the same bucket.  Two texts with
-a similarity of 0.8 miss each other in all ``BANDS`` runs once in two million
+a similarity of 0.8 miss each other in all ``BANDS`` runs once in 150,000
 times; those that meet are compared exactly.
 
 Large groups of copies never become all their pairs.  Texts with equal sets are
 one class.  Each bucket first compares its members with its smallest one, which
 joins nearly every group; only members still apart from it are then compared
-with the rest of their bucket.
+with the others that met the same smallest one.  Time for this last step grows
+with the square of a family whose texts are alike but mostly not similar enough.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm.tables import documents
 from thermograph.operators.components import connected_components
 from thermograph.session import cut_lineage
 
-BANDS, ROWS = 48, 6
+BANDS, ROWS = 30, 5
 CIRCLE_BITS = 20
 SIMILAR_PERCENT = 80
 
@@ -88,15 +89,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    sizes = F.size("set_a") + F.size("set_b")
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * shared >= SIMILAR_PERCENT * (sizes - shared)).select("a", "b"))
+def _similar(a: str, b: str) -> Column:
+    """Whether two columns of shingle sets share enough of their union."""
+    sizes = F.size(a) + F.size(b)
+    return (100 + SIMILAR_PERCENT) * F.size(F.array_intersect(a, b)) >= SIMILAR_PERCENT * sizes
 
 
 def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -104,27 +100,28 @@ def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     placed = classes.select("id", F.explode("keys").alias("key"))
     shared = (placed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
-    members = cut_lineage(placed.join(shared, "key"))
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    mates = cut_lineage(placed.join(shared, "key").where("id != first").select("first", "id").distinct())
+    wanted = mates.select(F.col("id").alias("doc_id")).union(mates.select("first")).distinct()
     sets = cut_lineage(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         _sets, "id long, shingles array<long>").dropDuplicates(["id"]))
-    near_first = members.where("id != first").select(
-        F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = cut_lineage(_confirmed(near_first, sets))
+    firsts = sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_set"))
+    links = cut_lineage(mates.join(sets, "id").join(firsts, "first")
+                        .where(_similar("shingles", "first_set")).select("id", "first"))
 
     groups = connected_components(links)
     of_first = groups.select(F.col("node").alias("first"), F.col("component").alias("first_group"))
-    grouped = (members.where("id != first").join(groups, F.col("id") == F.col("node"), "left")
-               .join(of_first, "first", "left")
-               .select("key", "id", F.coalesce("component", "id").alias("group"),
-                       F.coalesce("first_group", "first").alias("first_group")))
-    apart = grouped.where("group != first_group").select(
-        "key", F.col("id").alias("a"), F.col("group").alias("a_group"))
-    rest = grouped.select("key", F.col("id").alias("b"), F.col("group").alias("b_group"),
-                          (F.col("group") != F.col("first_group")).alias("b_apart"))
-    left_over = (apart.join(rest, "key").where("a_group != b_group AND (a < b OR NOT b_apart)")
-                 .select("a", "b").distinct())
-    return links.union(_confirmed(left_over, sets))
+    grouped = (mates.join(groups, F.col("id") == F.col("node"), "left").join(of_first, "first", "left")
+               .select("first", "id", F.coalesce("component", "id").alias("group"),
+                       F.coalesce("first_group", "first").alias("first_group"))
+               .withColumn("apart", F.col("group") != F.col("first_group")))
+    apart = cut_lineage(grouped.where("apart"))
+    near = grouped.join(apart.select("first").distinct(), "first", "left_semi").join(sets, "id")
+    # The sets are compared inside the join, so pairs that aren't similar never become rows.
+    a, b = (apart.join(sets, "id").alias("a"), near.alias("b"))
+    missed = a.join(b, (F.col("a.first") == F.col("b.first")) & (F.col("a.group") != F.col("b.group"))
+                    & (~F.col("b.apart") | (F.col("a.id") < F.col("b.id")))
+                    & _similar("a.shingles", "b.shingles")).select("a.id", "b.id")
+    return links.union(missed)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
