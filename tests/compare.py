@@ -6,6 +6,10 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
+
+from thermograph.schemas import TABLES
+
 
 def norm(v):
     if v is None:
@@ -39,3 +43,12 @@ def same_rows(got, want):
     extra = list((cg - cw).elements())[:3]
     missing = list((cw - cg).elements())[:3]
     return f"{len(got)} vs {len(want)} rows; extra {extra}; missing {missing}"
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with every stored table of ``data_dir`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    return con

@@ -1,10 +1,8 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
-from thermograph.schemas import TABLES
 from thermograph.session import build_session
 
 
@@ -25,15 +23,6 @@ def spark():
     session.stop()
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every stored table of ``data_dir`` as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf01():
     return os.path.join(data_root(), "sf0.01")

@@ -265,7 +265,7 @@ def normalize_registry(docs: DataFrame) -> DataFrame:
     exploded = parsed.select("doc_id", F.posexplode(as_list).alias("pos", "item"))
     item = F.col("item")
     idv = _first_truthy(item, "Equipment_ID", "equipment_id", "id")
-    eid = F.try_variant_get(idv, "$", "bigint")
+    eid = jf.whole_number(jf.describe(idv))
     name = F.try_variant_get(_first_truthy(item, "Name", "name"), "$", "string")
     threshold = F.try_variant_get(_first_truthy(item, "Max_Temp_Threshold", "max_temp_threshold"),
                                   "$", "double")
@@ -314,7 +314,7 @@ def search_equipment(equipment: DataFrame, term: str) -> DataFrame:
     """Machines whose name holds ``term`` ignoring case, or whose id equals an integer term."""
     hit = F.lower(F.col("name")).contains(F.lit(term.lower()))
     if re.fullmatch(r"[+-]?[0-9]+", term.strip()):
-        hit = hit | (F.col("equipment_id") == F.lit(int(term.strip())))
+        hit = hit | (F.col("equipment_id").cast("string") == F.lit(term.strip().lstrip("+0") or "0"))
     return equipment.where(hit).select("equipment_id", "name", "location")
 
 

@@ -12,11 +12,13 @@ the string ``"NaN"`` alike, so the verdicts do not change.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Tokens the senders may write as bare numbers that strict JSON rejects.
-_NON_FINITE = r"([:\[,]\s*)(-?Infinity|NaN)(\s*[,\]}])"
+# Tokens the senders may write as bare numbers that strict JSON rejects, outside of quoted text:
+# what follows them is plain characters and whole strings up to the end.
+_NON_FINITE = (r'(?<=[:\[,\s])(-?Infinity|NaN)(?=\s*[,\]}])'
+               r'(?=(?:[^"\\]++|\\.|"(?:[^"\\]++|\\.)*+")*+$)')
 # A numeric string: optional sign, digits with an optional fraction, optional
 # exponent, surrounding white space allowed.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -29,11 +31,21 @@ def _col(c) -> Column:
 
 
 def parse_body(body) -> Column:
-    """The body as VARIANT, or null when it is null, empty or not valid JSON."""
+    """The body as VARIANT, or null when it is null, empty or not valid JSON.
+
+    The parser stops after the first complete value.  So the body is parsed as
+    the first of two list items, which fails on any text behind it.  A key given
+    twice counts with its last value.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     b = _col(body)
-    quoted = F.regexp_replace(F.regexp_replace(b, _NON_FINITE, '$1"$2"$3'),
-                              _NON_FINITE, '$1"$2"$3')
-    return F.coalesce(F.try_parse_json(b), F.try_parse_json(quoted))
+
+    def alone(text: Column) -> Column:
+        pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+        items = [F.try_variant_get(pair, f"$[{k}]", "variant") for k in range(3)]
+        return F.when(items[1].isNotNull() & items[2].isNull(), items[0])
+
+    return F.coalesce(alone(b), alone(F.regexp_replace(b, _NON_FINITE, '"$1"')))
 
 
 def json_type(v: Column) -> Column:
@@ -83,14 +95,21 @@ def finite_number(desc: Column) -> Column:
     return F.when(~(F.isnan(value) | (F.abs(value) == F.lit(float("inf")))), value)
 
 
+def _to_long(value: Column, double: Column) -> Column:
+    """A whole number as BIGINT; one beyond its range becomes the nearest end of the range."""
+    return F.coalesce(value.try_cast("bigint"), F.when(double >= 2.0 ** 63, F.lit(2 ** 63 - 1))
+                      .when(double < -2.0 ** 63, F.lit(-2 ** 63)), double.try_cast("bigint"))
+
+
 def whole_number(desc: Column) -> Column:
     """A BIGINT from an integer, a number with zero fraction or a signed-integer string."""
     t, text, exact, dbl = desc["t"], desc["s"], desc["x"], desc["d"]
     return (F.when(t.isin(*_INT_TYPES), desc["i"])
-            .when((t == F.lit("DECIMAL")) & (exact == F.floor(exact)), exact.try_cast("bigint"))
-            .when(t.isin("DOUBLE", "FLOAT") & (dbl == F.floor(dbl)), dbl.try_cast("bigint"))
+            .when((t == F.lit("DECIMAL")) & F.regexp_like(text, F.lit(r"^-?[0-9]+(\.0*)?$")),
+                  _to_long(exact, dbl))
+            .when(t.isin("DOUBLE", "FLOAT") & (dbl == F.floor(dbl)), _to_long(dbl, dbl))
             .when((t == F.lit("STRING")) & F.regexp_like(text, F.lit(INTEGER_TEXT)),
-                  F.trim(text).try_cast("bigint")))
+                  _to_long(F.trim(text), F.trim(text).try_cast("double"))))
 
 
 def text_value(desc: Column) -> Column:
