@@ -105,24 +105,26 @@ def fit_votes(counts: dict[tuple[int, ...], int], steps: int = 100) -> tuple[flo
     each rule's vote adds to them; an abstention adds nothing.  Rules that catch
     different faults seldom agree, and likelihood alone would then trust only
     the largest fault.  So the fit starts from the belief that ``TRUST`` of a
-    rule's bad votes are right, held as firmly as ``FIRMNESS`` times the votes
-    it gave; the votes of the other rules move it from there.
+    rule's bad votes are right, and as many of the documents without one good.
+    Both are held as firmly as ``FIRMNESS`` times the documents they speak of;
+    the votes of the other rules move them from there.
     """
     rules = range(len(next(iter(counts), ())))
     against = [sum(n for v, n in counts.items() if v[k] == -1) * FIRMNESS for k in rules]
     good = {v: 1 - TRUST if -1 in v else TRUST for v in counts}
+    believed = [FIRMNESS * sum(n * abs(c - good[v]) for v, n in counts.items()) for c in (0, 1)]
     prior, adds = 0.0, [{vote: 0.0 for vote in (-1, 0, 1)} for _ in rules]
     for _ in range(steps if counts else 0):
-        total = 1 + sum(n * good[v] for v, n in counts.items()), 1 + sum(
-            n * (1 - good[v]) for v, n in counts.items())
-        prior = math.log(total[0] / total[1])
+        total = [1 + sum(n * abs(c - good[v]) for v, n in counts.items()) for c in (0, 1)]
+        seen = math.log(total[0] / total[1])
+        prior = math.log((total[0] + believed[0]) / (total[1] + believed[1]))
         for k in rules:
             for vote in (-1, 1):
                 right = 1 + sum(n * good[v] for v, n in counts.items() if v[k] == vote)
                 wrong = 1 + sum(n * (1 - good[v]) for v, n in counts.items() if v[k] == vote)
                 if vote == -1:
                     right, wrong = right + against[k] * (1 - TRUST), wrong + against[k] * TRUST
-                adds[k][vote] = math.log(right / wrong) - prior
+                adds[k][vote] = math.log(right / wrong) - (prior if vote == -1 else seen)
         good = {v: _chance(prior + sum(adds[k][v[k]] for k in rules)) for v in counts}
     return prior, adds
 
