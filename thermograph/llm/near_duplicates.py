@@ -95,14 +95,28 @@ def _similar(a: str, b: str) -> Column:
     return (100 + SIMILAR_PERCENT) * F.size(F.array_intersect(a, b)) >= SIMILAR_PERCENT * sizes
 
 
+def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose doc_id is in the only column of ``ids``, repeats allowed.
+
+    Up to 64 neighbouring ids travel as the bits of one number.  Where ids lie
+    densely, this list is so small that Spark can mostly broadcast it, and the
+    texts stay where they are.
+    """
+    bit = "cast({} & 63 AS int)"
+    blocks = cut_lineage(ids.toDF("id").groupBy(F.shiftright("id", 6).alias("block"))
+                         .agg(F.bit_or(F.expr(f"shiftleft(1L, {bit.format('id')})")).alias("bits")))
+    return (texts.join(blocks, F.shiftright("doc_id", 6) == F.col("block"))
+            .where(f"shiftright(bits, {bit.format('doc_id')}) & 1 = 1").select(*texts.columns))
+
+
 def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Links (a, b) that connect every group of similar classes; ``classes`` has id and keys."""
     placed = classes.select("id", F.explode("keys").alias("key"))
     shared = (placed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").drop("last"))
     mates = cut_lineage(placed.join(shared, "key").where("id != first").select("first", "id").distinct())
-    wanted = mates.select(F.col("id").alias("doc_id")).union(mates.select("first")).distinct()
-    sets = cut_lineage(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    wanted = mates.select("id").union(mates.select("first"))
+    sets = cut_lineage(_with_ids(texts, wanted).mapInArrow(
         _sets, "id long, shingles array<long>").dropDuplicates(["id"]))
     firsts = sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_set"))
     links = cut_lineage(mates.join(sets, "id").join(firsts, "first")
