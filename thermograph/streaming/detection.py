@@ -9,9 +9,10 @@ are compared with the previous on-time reading exactly like the batch rule,
 so on in-order input the stream equals the batch answer however it is cut
 into micro-batches.
 
-State lives in the checkpoint and expires once event time (the watermark)
-passes a machine's last reading by ``expire_minutes``.  The watermark delay
-must exceed the largest lateness in the feed: Spark drops readings behind it.
+State lives in the checkpoint and never expires: it is five numbers per
+machine, so it grows with the fleet and not with the history.  There is no
+watermark, as Spark would drop the readings behind it; a machine may lag any
+time behind the others or fall silent for as long as it likes.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from thermograph.operators.readings import PREVIOUS_MAX_AGE_SECONDS, RAPID_RISE
 from thermograph.sources.tables import read_table
 from thermograph.streaming.ingest import feed
 
-DETECTION_WATERMARK = "24 hours"
-EXPIRE_MINUTES = 15
+# Files read per micro-batch unless given, so that a backlog isn't one huge batch.
+FILES_PER_BATCH = 64
 
 STATE_SCHEMA = ("last_ts long, last_temp double, last_log_id long, max_log_id long, "
                 "last_alert long")
@@ -109,53 +110,40 @@ def _step(pdf: pd.DataFrame, st: tuple | None, max_age_us: int, rise: float,
     return out, (last_ts, last_temp, last_log, max_log, last_alert)
 
 
-def _state_fn(max_age_us: int, rise: float, cooldown_us: int | None, expire_us: int):
+def _state_fn(max_age_us: int, rise: float, cooldown_us: int | None):
     def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat(list(chunks), ignore_index=True)
         st = state.get if state.exists else None
         out, new = _step(pdf, st, max_age_us, rise, cooldown_us)
         if new is not None:
             state.update(new)
-            wm = state.getCurrentWatermarkMs()
-            due_ms = (new[0] + expire_us) // 1000 if new[0] is not None else wm + 1
-            state.setTimeoutTimestamp(max(int(due_ms), int(wm) + 1))
         if len(out):
             yield out
     return fn
 
 
-def readings_stream(spark: SparkSession, telemetry_path: str, files_per_batch: int | None = None
+def readings_stream(spark: SparkSession, telemetry_path: str, files_per_batch: int = FILES_PER_BATCH
                     ) -> DataFrame:
     return feed(spark, telemetry_path, schemas.TELEMETRY, files_per_batch).where(
         F.col("ts").isNotNull())
 
 
-def rapid_heating_stream(readings: DataFrame, watermark: str = DETECTION_WATERMARK,
-                         max_age_seconds: int = PREVIOUS_MAX_AGE_SECONDS, rise: float = RAPID_RISE,
-                         expire_minutes: int = EXPIRE_MINUTES) -> DataFrame:
+def rapid_heating_stream(readings: DataFrame, max_age_seconds: int = PREVIOUS_MAX_AGE_SECONDS,
+                         rise: float = RAPID_RISE) -> DataFrame:
     """Per reading: late flag, previous on-time reading under a minute old, change and flag."""
-    fn = _state_fn(max_age_seconds * _US, rise, None, expire_minutes * 60 * _US)
-    return (readings.withWatermark("ts", watermark).groupBy("equipment_id")
-            .applyInPandasWithState(fn, RAPID_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    fn = _state_fn(max_age_seconds * _US, rise, None)
+    return readings.groupBy("equipment_id").applyInPandasWithState(
+        fn, RAPID_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def alert_stream(readings: DataFrame, equipment: DataFrame, watermark: str = DETECTION_WATERMARK,
-                 cooldown_minutes: int = COOLDOWN_MINUTES,
-                 max_age_seconds: int = PREVIOUS_MAX_AGE_SECONDS, rise: float = RAPID_RISE,
-                 expire_minutes: int = EXPIRE_MINUTES) -> DataFrame:
+def alert_stream(readings: DataFrame, equipment: DataFrame, cooldown_minutes: int = COOLDOWN_MINUTES,
+                 max_age_seconds: int = PREVIOUS_MAX_AGE_SECONDS, rise: float = RAPID_RISE) -> DataFrame:
     """Throttled alerts of registered machines; the cooldown survives batches and restarts."""
     reg = equipment.select("equipment_id", "max_temp_threshold")
     joined = readings.join(reg, "equipment_id")
-    # State must outlive the cooldown, or a restarted machine could alert too early.
-    expire = max(expire_minutes, cooldown_minutes)
-    fn = _state_fn(max_age_seconds * _US, rise, cooldown_minutes * 60 * _US, expire * 60 * _US)
-    return (joined.withWatermark("ts", watermark).groupBy("equipment_id")
-            .applyInPandasWithState(fn, ALERT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    fn = _state_fn(max_age_seconds * _US, rise, cooldown_minutes * 60 * _US)
+    return joined.groupBy("equipment_id").applyInPandasWithState(
+        fn, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_to_files(frame: DataFrame, out_dir: str, checkpoint: str,
@@ -167,19 +155,16 @@ def start_to_files(frame: DataFrame, out_dir: str, checkpoint: str,
 
 
 def start_rapid_heating(spark: SparkSession, telemetry_path: str, out_dir: str, checkpoint: str,
-                        files_per_batch: int | None = None, trigger: dict | None = None,
-                        watermark: str = DETECTION_WATERMARK) -> StreamingQuery:
-    frame = rapid_heating_stream(readings_stream(spark, telemetry_path, files_per_batch),
-                                 watermark)
+                        files_per_batch: int = FILES_PER_BATCH, trigger: dict | None = None
+                        ) -> StreamingQuery:
+    frame = rapid_heating_stream(readings_stream(spark, telemetry_path, files_per_batch))
     return start_to_files(frame, out_dir, checkpoint, trigger)
 
 
 def start_alerts(spark: SparkSession, telemetry_path: str, registry_path: str, outbox_dir: str,
-                 checkpoint: str, files_per_batch: int | None = None,
-                 trigger: dict | None = None, watermark: str = DETECTION_WATERMARK
-                 ) -> StreamingQuery:
+                 checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
+                 trigger: dict | None = None) -> StreamingQuery:
     """Alerts to the outbox folder; the registry is read when the query starts."""
     equipment = read_table(spark, registry_path, schemas.EQUIPMENT)
-    frame = alert_stream(readings_stream(spark, telemetry_path, files_per_batch), equipment,
-                         watermark)
+    frame = alert_stream(readings_stream(spark, telemetry_path, files_per_batch), equipment)
     return start_to_files(frame, outbox_dir, checkpoint, trigger)
