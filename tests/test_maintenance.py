@@ -122,11 +122,10 @@ def test_retention_boundary(spark):
 
 
 def test_split_writes_both_sides(spark, data_dir, tmp_path):
-    rows = maintenance.split_by_registration(spark, data_dir, str(tmp_path / "reg"),
-                                             str(tmp_path / "orph"))
+    rows = maintenance.split_by_registration(spark, data_dir, str(tmp_path / "split"))
     distinct = _q(f"SELECT count(DISTINCT log_id) FROM '{data_dir}/telemetry.parquet'")[0][0]
     assert rows.count() == distinct
-    orphans = spark.read.parquet(str(tmp_path / "orph")).count()
+    orphans = spark.read.parquet(str(tmp_path / "split" / "registered=false")).count()
     assert orphans == maintenance.orphan_readings(spark, data_dir).count()
 
 
@@ -139,16 +138,20 @@ def test_dedupe_writes_date_partitions(spark, data_dir, tmp_path):
         r.ts is not None for r in out.collect())
 
 
-def test_report_csv_dialect(spark, sf01, tmp_path):
-    fleet.fleet_report(spark, sf01, csv_path=str(tmp_path / "csv"))
+@pytest.mark.parametrize("single_file", [True, False])
+def test_report_csv_dialect(spark, sf01, tmp_path, single_file):
+    report = fleet.fleet_report(spark, sf01, csv_path=str(tmp_path / "csv"), single_file=single_file)
     parts = sorted(glob.glob(str(tmp_path / "csv" / "part-*.csv")))
-    raw = b"".join(open(p, "rb").read() for p in parts)
-    assert raw.startswith("Equipment_ID,Equipment_Name,Location,Max_Threshold_°C,Overheat_Count,"
-                          "Health_Score,Current_Temp_°C,Last_Reading_Timestamp\r\n".encode())
-    assert b"\n" not in raw.replace(b"\r\n", b"")
-    rows = list(csv.reader(io.StringIO(raw.decode("utf-8"), newline="")))
-    ids = [int(r[0]) for r in rows[1:]]
-    assert ids == sorted(ids)
+    assert len(parts) == 1 or not single_file
+    ids = []
+    for part in parts:
+        raw = open(part, "rb").read()
+        assert raw.startswith("Equipment_ID,Equipment_Name,Location,Max_Threshold_°C,Overheat_Count,"
+                              "Health_Score,Current_Temp_°C,Last_Reading_Timestamp\r\n".encode())
+        assert b"\n" not in raw.replace(b"\r\n", b"")
+        rows = list(csv.reader(io.StringIO(raw.decode("utf-8"), newline="")))
+        ids += [int(r[0]) for r in rows[1:]]
+    assert ids == sorted(ids) and len(ids) == report.count()
 
 
 def test_report_csv_quotes_only_when_needed(spark, tmp_path):

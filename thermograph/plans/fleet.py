@@ -28,8 +28,11 @@ def equipment_detail(spark: SparkSession, data_dir: str, n: int = latest.HISTORY
 
 
 def fleet_report(spark: SparkSession, data_dir: str, csv_path: str | None = None,
-                 single_file: bool = True) -> DataFrame:
-    """Build the fleet report, write it as CSV (ordered, CRLF) and return the rows."""
+                 single_file: bool = False) -> DataFrame:
+    """Build the fleet report, write it as CSV (ordered, CRLF) and return the rows.
+
+    ``single_file`` puts all rows into one part file, through one task.
+    """
     equipment, telemetry = _tables(spark, data_dir)
     report = cut_lineage(ops.fleet_report(equipment, telemetry))
     sinks.write_report_csv(report, csv_path or scratch_path(spark, "fleet-report"), single_file)
