@@ -1,16 +1,19 @@
 """Rapid-heating detection and throttled alerts over the reading stream.
 
 The readings table is streamed in ``log_id`` (arrival) order.  Per machine the
-state holds the last on-time reading, the largest ``log_id`` seen (to drop
-repeated copies) and the time of the last emitted alert.  A reading is *late*
-when an earlier-arriving reading of the same machine has a later time; late
-readings are reported but change neither state nor alerts.  On-time readings
+state holds the last on-time reading, the largest ``log_id`` seen and the time
+of the last emitted alert.  A reading is *late* when an earlier-arriving reading
+of the same machine has a later time, or when a micro-batch before its own held
+a higher ``log_id`` of that machine; late readings are reported but change
+neither state nor alerts.  On-time readings
 are compared with the previous on-time reading exactly like the batch rule,
 so on in-order input the stream equals the batch answer however it is cut
 into micro-batches.
 
 State lives in the checkpoint and never expires: it is five numbers per
-machine, so it grows with the fleet and not with the history.  There is no
+machine, and every ``log_id`` seen, which tells repeated copies from readings
+that merely land late.  The ids grow with the history; for long ones, set Spark's
+RocksDB state store, which keeps them on disk instead of in memory.  There is no
 watermark, as Spark would drop the readings behind it; a machine may lag any
 time behind the others or fall silent for as long as it likes.
 """
@@ -54,18 +57,17 @@ def _step(pdf: pd.DataFrame, st: tuple | None, max_age_us: int, rise: float,
     """Judge one machine's new readings in arrival order; returns (rows, new state)."""
     last_ts, last_temp, last_log, max_log, last_alert = st if st else (None, None, None, None,
                                                                         None)
-    pdf = pdf.drop_duplicates("log_id").sort_values("log_id")
-    if max_log is not None:
-        pdf = pdf[pdf["log_id"] > max_log]
-    if pdf.empty:
-        return pdf.iloc[0:0], st
+    pdf = pdf.sort_values("log_id")
     ts = _to_us(pdf["ts"])
     temps = pdf["current_temp"].to_numpy(dtype="float64")
     logs = pdf["log_id"].to_numpy(dtype="int64")
+    # Readings after these, by log_id, were judged in an earlier micro-batch.
+    overtaken = logs < max_log if max_log is not None else np.zeros(len(logs), dtype=bool)
     # Newest time seen before each row (state included): a row below it is late.
+    never = np.iinfo(np.int64).min
     seen = np.maximum.accumulate(np.concatenate(
-        [[last_ts if last_ts is not None else np.iinfo(np.int64).min], ts]))[:-1]
-    late = ts < seen
+        [[last_ts if last_ts is not None else never], np.where(overtaken, never, ts)]))[:-1]
+    late = overtaken | (ts < seen)
     on_idx = np.flatnonzero(~late)
     prev_ts = np.full(len(ts), np.iinfo(np.int64).min, dtype="int64")
     prev_temp = np.full(len(ts), np.nan)
@@ -132,7 +134,7 @@ def rapid_heating_stream(readings: DataFrame, max_age_seconds: int = PREVIOUS_MA
                          rise: float = RAPID_RISE) -> DataFrame:
     """Per reading: late flag, previous on-time reading under a minute old, change and flag."""
     fn = _state_fn(max_age_seconds * _US, rise, None)
-    return readings.groupBy("equipment_id").applyInPandasWithState(
+    return readings.dropDuplicates(["log_id"]).groupBy("equipment_id").applyInPandasWithState(
         fn, RAPID_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -140,7 +142,7 @@ def alert_stream(readings: DataFrame, equipment: DataFrame, cooldown_minutes: in
                  max_age_seconds: int = PREVIOUS_MAX_AGE_SECONDS, rise: float = RAPID_RISE) -> DataFrame:
     """Throttled alerts of registered machines; the cooldown survives batches and restarts."""
     reg = equipment.select("equipment_id", "max_temp_threshold")
-    joined = readings.join(reg, "equipment_id")
+    joined = readings.dropDuplicates(["log_id"]).join(reg, "equipment_id")
     fn = _state_fn(max_age_seconds * _US, rise, cooldown_minutes * 60 * _US)
     return joined.groupBy("equipment_id").applyInPandasWithState(
         fn, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
