@@ -33,6 +33,7 @@ from thermograph.session import cut_lineage
 BANDS, ROWS = 30, 5
 CIRCLE_BITS = 20
 SIMILAR_PERCENT = 80
+NO_ID = 1 << 62
 
 
 @functools.cache
@@ -160,20 +161,42 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` and own_id: the doc_id, or a hash from ``NO_ID`` on where it is null or names another text too.
+
+    Of several texts with one doc_id, one keeps it.
+    """
+    text_hash = F.xxhash64("text")
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
+    clashes = cut_lineage(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("clash_id"))
+                          .agg(F.min(text_hash).alias("clash_first"), F.max(text_hash).alias("clash_last"))
+                          .where("clash_first < clash_last").drop("clash_last"))
+    doc_id = F.col("doc_id").cast("long")
+    if clashes.isEmpty():
+        return docs.withColumn("own_id", F.coalesce(doc_id, hashed))
+    first = F.col("clash_first").isNull() | (F.col("clash_first") == text_hash)
+    return (docs.join(clashes, F.col("doc_id") == F.col("clash_id"), "left")
+            .withColumn("own_id", F.coalesce(F.when(first, doc_id), hashed)).drop("clash_id", "clash_first"))
+
+
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of :func:`near_duplicates`.
+    """One row of ``docs``, with all its columns, for each group of near copies.
 
-    Rows that repeat a kept doc_id are cut down to one of them.
+    Groups are those of :func:`near_duplicates`, but every row is judged by its
+    own text, also where doc_ids are missing or name several texts.  Rows with a
+    doc_id are kept before those without.  Equal rows are cut down to one of
+    them, except blank ones without a doc_id.
     """
-    groups = cut_lineage(near_duplicates(docs).select("doc_id", "kept"))
-    kept = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"))
-    repeated = cut_lineage(kept.where("n > 1").select("doc_id"))
-    gone = groups.where("NOT kept").select("doc_id").union(repeated).distinct()
-    once = docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id").eqNullSafe(F.col("gone_id")),
-                     "left_anti")
+    owned = _with_own_ids(docs)
+    groups = cut_lineage(near_duplicates(owned.select(F.col("own_id").alias("doc_id"), "text"))
+                         .select(F.col("doc_id").alias("own_id"), "n_shingles", "kept"))
+    kept = groups.where(f"kept AND (n_shingles > 0 OR own_id < {NO_ID})").groupBy("own_id").agg(F.count("*").alias("n"))
+    repeated = cut_lineage(kept.where("n > 1").select("own_id"))
+    gone = groups.where("NOT kept").select("own_id").union(repeated).distinct()
+    once = owned.join(gone, "own_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return once
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return once.unionByName(owned.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
