@@ -35,6 +35,7 @@ TURN = "<|{role}|>\n{text}\n"
 class Line(NamedTuple):
     text: str
     seen: tuple[str, ...]
+    blanks: tuple[str, ...]
 
 
 class SpeakerModel(NamedTuple):
@@ -46,11 +47,12 @@ class SpeakerModel(NamedTuple):
 
 
 def lines_of(transcript: str | None) -> list[Line]:
-    """Lines with text, without their speaker marker, and what the model sees of them."""
-    lines, after_blank = [], "start"
+    """Lines with text, without their speaker marker, what the model sees of them, and the blank lines before them."""
+    lines, after_blank, blanks = [], "start", []
     for raw in (transcript or "").split("\n"):
         if not raw.strip():
             after_blank = "blank" if lines else "start"
+            blanks.append(raw)
             continue
         marker = MARKER.match(raw)
         name = marker and marker[1].lower()
@@ -58,8 +60,8 @@ def lines_of(transcript: str | None) -> list[Line]:
         text = raw[marker.end():] if known else raw
         length = min(3, len(text) // 60)
         lines.append(Line(text, (f"marker {known or ('other' if marker else 'none')}", f"before {after_blank}",
-                                 f"asks {text.rstrip().endswith('?')}", f"length {length}")))
-        after_blank = "line"
+                                 f"asks {text.rstrip().endswith('?')}", f"length {length}"), tuple(blanks)))
+        after_blank, blanks = "line", []
     return lines
 
 
@@ -124,13 +126,13 @@ def speakers(lines: list[Line], model: SpeakerModel) -> list[tuple[str, bool]]:
 
 
 def turns_of(transcript: str | None, model: SpeakerModel) -> list[tuple[str, str]]:
-    """(role, text) of each turn; the first line opens one, whatever the model says."""
+    """(role, text) of each turn, blank lines inside it kept; the first line opens one, whatever the model says."""
     lines, turns = lines_of(transcript), []
     for line, (role, opens) in zip(lines, speakers(lines, model)):
         if opens or not turns or turns[-1][0] != role:
             turns.append((role, [line.text]))
         else:
-            turns[-1][1].append(line.text)
+            turns[-1][1].extend((*line.blanks, line.text))
     return [(role, "\n".join(text)) for role, text in turns]
 
 
