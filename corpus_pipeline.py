@@ -16,8 +16,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_duplicates.keep_one(docs)
+    """One document of each group of texts that share most of their runs of five words."""
+    return near_duplicates.keep_one(docs, n_words=5)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near duplicates by circulant MinHash, every link confirmed on whole shingle sets.
 
-A text's set holds its distinct pairs of neighbouring words.  One permutation
+A text's set holds its distinct runs of neighbouring words, pairs by default.  One permutation
 gives each shingle a place on a circle; a second one labels the places.  All
 coordinates of the signature come from shifting the second permutation along
 the circle: coordinate k is the least label found k steps on from any shingle.
@@ -52,16 +52,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct two-word shingles, ASCII letters in lower case.
+def shingle_set(text: str | None, n_words: int = 2) -> np.ndarray:
+    """Sorted 64-bit hashes of a text's distinct shingles of ``n_words``, ASCII letters in lower case.
 
-    A single word is a shingle of its own; a null or blank text has none.
+    A text of fewer words is one shingle; a null or blank text has none.
     """
     words = np.array(list(map(xxhash.xxh3_64_intdigest, (text or "").encode().lower().split())),
                      dtype=np.uint64)
-    if len(words) < 2:
-        return _mixed(words)
-    return np.unique(_mixed(words[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + _mixed(words[1:])))
+    n_words = min(n_words, len(words))
+    hashes = _mixed(words[max(n_words - 1, 0):])
+    for k in reversed(range(n_words - 1)):
+        hashes = _mixed(words[k:k + len(hashes)] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes)
+    return np.unique(hashes)
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -73,9 +75,9 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _mixed(_mixed(bands * factors).sum(axis=1, dtype=np.uint64) + offsets).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text.as_py()) for text in batch["text"]]
+        sets = [shingle_set(text.as_py(), n_words) for text in batch["text"]]
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
@@ -83,9 +85,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["doc_id", "n_shingles", "digest", "keys"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text.as_py()).view(np.int64) for text in batch["text"]]
+        sets = [shingle_set(text.as_py(), n_words).view(np.int64) for text in batch["text"]]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
@@ -110,7 +112,7 @@ def _with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
             .where(f"shiftright(bits, {bit.format('doc_id')}) & 1 = 1").select(*texts.columns))
 
 
-def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, n_words: int) -> DataFrame:
     """Links (a, b) that connect every group of similar classes; ``classes`` has id and keys."""
     placed = classes.select("id", F.explode("keys").alias("key"))
     shared = (placed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -118,7 +120,7 @@ def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     mates = cut_lineage(placed.join(shared, "key").where("id != first").select("first", "id").distinct())
     wanted = mates.select("id").union(mates.select("first"))
     sets = cut_lineage(_with_ids(texts, wanted).mapInArrow(
-        _sets, "id long, shingles array<long>").dropDuplicates(["id"]))
+        lambda batches: _sets(batches, n_words), "id long, shingles array<long>").dropDuplicates(["id"]))
     firsts = sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_set"))
     links = cut_lineage(mates.join(sets, "id").join(firsts, "first")
                         .where(_similar("shingles", "first_set")).select("id", "first"))
@@ -139,11 +141,11 @@ def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return links.union(missed)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, n_words: int = 2) -> DataFrame:
     """Every document's group of near copies: doc_id, n_shingles, component_id, kept.
 
     Takes ``doc_id`` and ``text`` and ignores other columns.  Documents are
-    linked when their sets share at least 80 % of their union; a group is
+    linked when their sets of shingles of ``n_words`` share at least 80 % of their union; a group is
     everything that links reach, named after its smallest doc_id, and only that
     document is kept.  Null and blank texts are linked with nothing.  Rows that
     repeat a doc_id belong to one group.  A row without a doc_id joins the
@@ -151,10 +153,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = cut_lineage(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, digest binary, keys array<long>"))
+        lambda batches: _signatures(batches, n_words), "doc_id long, n_shingles long, digest binary, keys array<long>"))
     same = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
     classed = signed.join(same, "digest", "left")
-    groups = connected_components(_links(texts, classed.where("doc_id = id").select("id", "keys")))
+    groups = connected_components(_links(texts, classed.where("doc_id = id").select("id", "keys"), n_words))
     component = F.coalesce("component", "id", "doc_id")
     return (classed.join(groups, F.col("id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
@@ -179,7 +181,7 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
             .withColumn("own_id", F.coalesce(F.when(first, doc_id), hashed)).drop("clash_id", "clash_first"))
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, n_words: int = 2) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of near copies.
 
     Groups are those of :func:`near_duplicates`, but every row is judged by its
@@ -188,7 +190,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     them, except blank ones without a doc_id.
     """
     owned = _with_own_ids(docs)
-    groups = cut_lineage(near_duplicates(owned.select(F.col("own_id").alias("doc_id"), "text"))
+    groups = cut_lineage(near_duplicates(owned.select(F.col("own_id").alias("doc_id"), "text"), n_words)
                          .select(F.col("doc_id").alias("own_id"), "n_shingles", "kept"))
     kept = groups.where(f"kept AND (n_shingles > 0 OR own_id < {NO_ID})").groupBy("own_id").agg(F.count("*").alias("n"))
     repeated = cut_lineage(kept.where("n > 1").select("own_id"))
