@@ -45,9 +45,10 @@ def register_equipment(spark: SparkSession, data_dir: str, base_id: int | None =
     if registry_path is None:
         registry_path = scratch_path(spark, "registry")
         sinks.append_new(spark, equipment, registry_path, ["equipment_id"])
-    sinks.append_new(spark, added, registry_path, ["equipment_id"])
-    sinks.append_new(spark, judged.where(F.col("error").isNotNull()).select("seq", "error"),
-                     rejects_path or scratch_path(spark, "registration-rejects"), ["seq"])
+    sinks.append_together(
+        spark, sinks.Append(added, registry_path, ["equipment_id"]),
+        sinks.Append(judged.where(F.col("error").isNotNull()).select("seq", "error"),
+                     rejects_path or scratch_path(spark, "registration-rejects"), ["seq"]))
     return judged
 
 
