@@ -77,6 +77,28 @@ def threshold_error() -> Column:
             .when(t > F.lit(rules.MAX_TEMP), F.lit("threshold_too_high")))
 
 
+def with_usable_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed fields with name and location stripped; ``_name_usable`` tells a name from a blank one."""
+    return (parsed.withColumn("name", rules.strip_text("name")).withColumn("location", rules.strip_text("location"))
+            .withColumn("_name_usable", F.col("has_name") & F.coalesce(F.char_length("name") > 0, F.lit(False))))
+
+
+def registration_field_error() -> Column:
+    """First error of a registration that doesn't depend on other machines."""
+    return F.coalesce(F.when(~F.col("is_object"), F.lit("invalid_body")), name_error(F.col("name")),
+                      threshold_error(), location_error(F.col("location")))
+
+
+def patch_field_error() -> Column:
+    """First error in the fields of a patch whose machine exists."""
+    return F.coalesce(
+        F.when(F.col("has_name") & (F.char_length("name") > rules.MAX_TEXT_LENGTH), F.lit("name_too_long")),
+        F.when(F.col("has_threshold"), threshold_error()),
+        F.when(F.col("has_location"), location_error(F.col("location"))),
+        F.when(~(F.col("_name_usable") | F.col("has_threshold") | F.col("has_location")),
+               F.lit("nothing_to_update")))
+
+
 def check_name(registrations: DataFrame) -> DataFrame:
     """Name verdict of each object-bodied registration; clashes are not checked here."""
     rows = parse_registrations(registrations).where("is_object")
@@ -99,13 +121,8 @@ def _registered_keys(equipment: DataFrame) -> DataFrame:
 
 def judge_registrations(registrations: DataFrame, equipment: DataFrame) -> DataFrame:
     """Every registration with its first error, the clash partner and stripped fields."""
-    f = parse_request_fields(registrations, "seq", "ts")
-    name, loc = rules.strip_text("name"), rules.strip_text("location")
-    f = f.withColumn("name", name).withColumn("location", loc)
-    pre = F.coalesce(
-        F.when(~F.col("is_object"), F.lit("invalid_body")),
-        name_error(F.col("name")), threshold_error(), location_error(F.col("location")))
-    f = f.withColumn("_pre", pre).withColumn("_key", rules.name_key("name"))
+    f = with_usable_fields(parse_request_fields(registrations, "seq", "ts"))
+    f = f.withColumn("_pre", registration_field_error()).withColumn("_key", rules.name_key("name"))
     # First request per name key among those passing every other check.
     firsts = (f.where(F.col("_pre").isNull()).groupBy("_key")
               .agg(F.min("seq").alias("_first_seq")))
@@ -153,23 +170,14 @@ def name_conflicts(registrations: DataFrame, equipment: DataFrame) -> DataFrame:
 
 def judge_patches(patches: DataFrame, equipment: DataFrame) -> DataFrame:
     """Every patch with its first error and the stripped values it supplies."""
-    f = parse_request_fields(patches, "seq", "equipment_id")
-    name, loc = rules.strip_text("name"), rules.strip_text("location")
-    f = (f.withColumn("name", name).withColumn("location", loc)
-         .withColumn("_name_usable", F.col("has_name") & F.coalesce(
-             F.char_length("name") > 0, F.lit(False))))
+    f = with_usable_fields(parse_request_fields(patches, "seq", "equipment_id"))
     reg = equipment.select("equipment_id", F.lit(True).alias("_exists"))
     f = f.join(reg, "equipment_id", "left")
     pre = F.coalesce(
         F.when(F.col("equipment_id") <= 0, F.lit("id_not_positive")),
         F.when(~F.col("is_object"), F.lit("invalid_body")),
         F.when(F.col("_exists").isNull(), F.lit("unknown_equipment")),
-        F.when(F.col("has_name") & (F.char_length("name") > rules.MAX_TEXT_LENGTH),
-               F.lit("name_too_long")),
-        F.when(F.col("has_threshold"), threshold_error()),
-        F.when(F.col("has_location"), location_error(F.col("location"))),
-        F.when(~(F.col("_name_usable") | F.col("has_threshold") | F.col("has_location")),
-               F.lit("nothing_to_update")))
+        patch_field_error())
     f = f.withColumn("_pre", pre).withColumn(
         "_key", F.when(F.col("_name_usable"), rules.name_key("name")))
     # Names held before the batch by another machine block a rename.

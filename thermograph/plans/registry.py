@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators import registry as ops
+from thermograph.operators.registry_history import replay
 from thermograph.plans import sinks
 from thermograph.session import cut_lineage, scratch_path
 from thermograph.sources.tables import load
@@ -75,6 +76,20 @@ def patch_equipment(spark: SparkSession, data_dir: str, registry_path: str | Non
     return spark.read.parquet(target)
 
 
+def registry_history(spark: SparkSession, data_dir: str, outcomes_path: str | None = None,
+                     registry_path: str | None = None) -> DataFrame:
+    """Replay all requests to add, change and delete machines in order of time.
+
+    Returns every version of each registry row with the time it was in force.
+    Each request's outcome and the registry afterwards are written to new folders.
+    """
+    history = replay(*(load(spark, data_dir, name) for name in (
+        "registrations", "equipment_patches", "removals", "equipment")))
+    history.outcomes.write.parquet(outcomes_path or scratch_path(spark, "request-outcomes"))
+    history.registry.write.parquet(registry_path or scratch_path(spark, "registry"))
+    return history.versions
+
+
 def normalize_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.normalize_registry(load(spark, data_dir, "registry_docs"))
 

@@ -4,10 +4,11 @@ Bodies are parsed once into a VARIANT.  Each field is then judged by its JSON
 type before any cast, because a plain cast would turn ``true`` into 1.0,
 truncate 85.5 to 85 or read the text ``85d`` as a number.
 
-Bare ``NaN`` and ``Infinity`` tokens are legal numbers for the senders but not
-for the strict JSON parser.  Bodies that fail to parse are parsed a second
-time with those tokens quoted; every rule here treats a non-finite number and
-the string ``"NaN"`` alike, so the verdicts do not change.
+Bare ``NaN`` and ``Infinity`` tokens are legal numbers for the senders of
+readings but not for the strict JSON parser.  Reading messages that fail to
+parse are parsed a second time with those tokens quoted; every rule for
+readings treats a non-finite number and the string ``"NaN"`` alike, so the
+verdicts do not change.
 """
 
 from __future__ import annotations
@@ -30,22 +31,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_body(body) -> Column:
+def parse_body(body, bare_tokens: bool = False) -> Column:
     """The body as VARIANT, or null when it is null, empty or not valid JSON.
 
     The parser stops after the first complete value.  So the body is parsed as
     the first of two list items, which fails on any text behind it.  A key given
-    twice counts with its last value.
+    twice counts with its last value.  ``bare_tokens`` also admits bare ``NaN``
+    and ``Infinity``, read as text.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     b = _col(body)
 
     def alone(text: Column) -> Column:
-        pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-        items = [F.try_variant_get(pair, f"$[{k}]", "variant") for k in range(3)]
-        return F.when(items[1].isNotNull() & items[2].isNull(), items[0])
+        # Inside a one-item array the parsed pair is computed once, however often it is looked at.
+        pair = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+        items = [lambda p, k=k: F.try_variant_get(p, f"$[{k}]", "variant") for k in range(3)]
+        return F.transform(pair, lambda p: F.when(items[1](p).isNotNull() & items[2](p).isNull(), items[0](p)))[0]
 
-    return F.coalesce(alone(b), alone(F.regexp_replace(b, _NON_FINITE, '"$1"')))
+    return F.coalesce(alone(b), alone(F.regexp_replace(b, _NON_FINITE, '"$1"'))) if bare_tokens else alone(b)
 
 
 def json_type(v: Column) -> Column:
