@@ -35,19 +35,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def above(temp, threshold) -> Column:
+    """Strictly above; NaN, which Spark ranks above every number, is not."""
+    t = _col(temp)
+    return (t > _col(threshold)) & ~F.isnan(t)
+
+
 def thermal_status(temp="current_temp", threshold="max_temp_threshold",
                    inclusive: bool = False) -> Column:
     """ALERT above the threshold, WARNING above 90% of it, else NORMAL.
 
     The server-side rule uses strict comparisons; ``inclusive=True`` gives the
     sender-side variant where reaching a bound is enough.  A missing
-    temperature is NORMAL.  With a threshold at or below zero 90% of it is not
+    temperature is NORMAL, and so is NaN.  With a threshold at or below zero 90% of it is not
     below it, so WARNING cannot occur.
     """
     t, limit = _col(temp), _col(threshold)
-    above = (t >= limit) if inclusive else (t > limit)
+    hot = (t >= limit) if inclusive else (t > limit)
     warm = (t >= limit * WARNING_FRACTION) if inclusive else (t > limit * WARNING_FRACTION)
-    return F.when(above, F.lit(ALERT)).when(warm, F.lit(WARNING)).otherwise(F.lit(NORMAL))
+    return F.when(F.isnan(t), F.lit(NORMAL)).when(hot, F.lit(ALERT)).when(warm, F.lit(WARNING)).otherwise(F.lit(NORMAL))
 
 
 def health_score(overheat_count="overheat_count", hot: Column | None = None) -> Column:

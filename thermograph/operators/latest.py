@@ -100,6 +100,22 @@ def health_score(equipment: DataFrame, telemetry: DataFrame) -> DataFrame:
             .agg(F.max_by("current_temp", F.struct("ts", "log_id")).alias("last_temp")))
     rows = equipment.select("equipment_id", "overheat_count", "max_temp_threshold").join(
         last, "equipment_id", "left")
-    score = rules.health_score(hot=F.col("last_temp") > F.col("max_temp_threshold"))
+    score = rules.health_score(hot=rules.above("last_temp", "max_temp_threshold"))
     return rows.select("equipment_id", "last_temp", score.alias("health_score")).withColumn(
         "health_status", rules.health_status())
+
+
+def overheat_counts(equipment: DataFrame, telemetry: DataFrame, episodes: DataFrame, since=None) -> DataFrame:
+    """The registry's overheat counts raised by the breach episodes, and the health that follows.
+
+    ``episodes`` are runs of readings above the threshold.  With ``since`` only
+    those that began then or later count, so that a run isn't counted twice.
+    """
+    if since is not None:
+        episodes = episodes.where(F.col("start_ts") >= F.lit(since).cast("timestamp"))
+    events = episodes.groupBy("equipment_id").agg(F.count(F.lit(1)).alias("new_events"))
+    raised = equipment.join(events, "equipment_id", "left").withColumn(
+        "new_events", F.coalesce("new_events", F.lit(0))).withColumn(
+        "overheat_count", (F.coalesce("overheat_count", F.lit(0)) + F.col("new_events")).cast("int"))
+    health = health_score(raised, telemetry).drop("last_temp")
+    return raised.select("equipment_id", "new_events", "overheat_count").join(health, "equipment_id")

@@ -66,8 +66,8 @@ def breach_episodes(telemetry: DataFrame, equipment: DataFrame,
     """
     rows = registered(telemetry.select(*READING_COLUMNS), equipment, "max_temp_threshold")
     seq = with_previous(rows, bucket_seconds)
-    hot = F.col("current_temp") > F.col("max_temp_threshold")
-    start = hot & ~F.coalesce(F.col("prev_temp") > F.col("max_temp_threshold"), F.lit(False))
+    hot = rules.above("current_temp", "max_temp_threshold")
+    start = hot & ~F.coalesce(rules.above("prev_temp", "max_temp_threshold"), F.lit(False))
     keyed = (seq.withColumn("_bucket", F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds)))
              .withColumn("_start", start.cast("long")).withColumn("_hot", hot))
     w = (Window.partitionBy("equipment_id", "_bucket").orderBy("ts", "log_id")

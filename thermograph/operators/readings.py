@@ -123,7 +123,7 @@ def evaluate_readings(telemetry: DataFrame, equipment: DataFrame,
     prev_temp, change, rapid = _rapid_columns(max_age_seconds, rise)
     return seq.select(
         "log_id", "equipment_id", "ts", "current_temp",
-        (F.col("current_temp") > F.col("max_temp_threshold")).alias("critical_temp"),
+        rules.above("current_temp", "max_temp_threshold").alias("critical_temp"),
         rapid.alias("rapid_heating"),
         F.coalesce(F.round(change, 2), F.lit(0.0)).alias("rate_of_change"),
         prev_temp.alias("previous_temp"),
@@ -149,4 +149,4 @@ def flag_critical(telemetry: DataFrame, equipment: DataFrame) -> DataFrame:
     rows = registered(dedupe_telemetry(telemetry), equipment,
                       "name", "max_temp_threshold", "location")
     return rows.select(*READING_COLUMNS, "name", "max_temp_threshold", "location",
-                       (F.col("current_temp") > F.col("max_temp_threshold")).alias("critical_temp"))
+                       rules.above("current_temp", "max_temp_threshold").alias("critical_temp"))

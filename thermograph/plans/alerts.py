@@ -37,6 +37,18 @@ def alert_outbox(spark: SparkSession, data_dir: str, recipients: str = ops.DEFAU
     return spark.read.parquet(path)
 
 
+def alert_digest(spark: SparkSession, data_dir: str, recipients: str = ops.DEFAULT_RECIPIENTS,
+                 digest_path: str | None = None) -> DataFrame:
+    """Build the daily messages and store them by recipient and day; returns the stored ones.
+
+    A rerun against the same ``digest_path`` adds no second message for a day.
+    """
+    messages = ops.alert_digest(throttle_alerts(spark, data_dir), load(spark, data_dir, "equipment"), recipients)
+    path = digest_path or scratch_path(spark, "alert-digest")
+    sinks.append_new(spark, messages, path, ["recipient", "day"])
+    return spark.read.parquet(path)
+
+
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.alert_counts(throttle_alerts(spark, data_dir))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators import fleet as ops
-from thermograph.operators import latest
+from thermograph.operators import forecast, latest
+from thermograph.operators.profiles import breach_episodes
 from thermograph.plans import sinks
 from thermograph.session import cut_lineage, scratch_path
 from thermograph.sources.tables import load, scan_tables
@@ -110,6 +111,27 @@ def silent_equipment(spark: SparkSession, data_dir: str, since=None,
     return ops.silent_equipment(equipment, telemetry, since)
 
 
+def update_overheat_counts(spark: SparkSession, data_dir: str, since=None, registry_path: str | None = None
+                           ) -> DataFrame:
+    """Count overheat events in the readings and raise the registry's counts by them.
+
+    The registry with the new counts, all else unchanged, is written to a new
+    folder.  With ``since``, only events that began then or later count.
+    """
+    equipment, telemetry = _tables(spark, data_dir)
+    counts = cut_lineage(latest.overheat_counts(equipment, telemetry, breach_episodes(telemetry, equipment), since))
+    (equipment.drop("overheat_count").join(counts.select("equipment_id", "overheat_count"), "equipment_id")
+     .select(*equipment.columns).write.parquet(registry_path or scratch_path(spark, "registry")))
+    return counts
+
+
+def breach_forecast(spark: SparkSession, data_dir: str, past_days: int = forecast.PAST_DAYS) -> DataFrame:
+    """Chance per machine of exceeding its threshold, for the coming day and the past week."""
+    equipment, telemetry = _tables(spark, data_dir)
+    breaches = cut_lineage(forecast.daily_breaches(telemetry, equipment))
+    return forecast.breach_forecast(breaches, equipment, breaches.agg(F.max("day")).first()[0], past_days)
+
+
 # ---- reference SQL (DuckDB dialect, tables registered as views by name) ----
 # Statements of what the fleet jobs return, used by the tests as an oracle.
 
@@ -292,3 +314,28 @@ SELECT e.equipment_id, e.name, e.location, timezone('UTC', s.last_ts) AS last_ts
 FROM equipment e LEFT JOIN seen s USING (equipment_id), since
 WHERE s.last_ts IS NULL OR s.last_ts < since.since
 """
+
+UPDATE_OVERHEAT_COUNTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT t.log_id, t.equipment_id, t.ts, t.current_temp,
+         t.current_temp > e.max_temp_threshold AND NOT isnan(t.current_temp) AS hot
+  FROM telemetry t JOIN equipment e USING (equipment_id) WHERE t.ts IS NOT NULL
+), s AS (
+  SELECT *, coalesce(lag(hot) OVER w, false) AS was_hot, lead(log_id) OVER w IS NULL AS newest
+  FROM r WINDOW w AS (PARTITION BY equipment_id ORDER BY ts, log_id)
+), c AS (
+  SELECT equipment_id, count(*) FILTER (hot AND NOT was_hot) AS events, bool_or(newest AND hot) AS hot_now
+  FROM s GROUP BY equipment_id
+), h AS (
+  SELECT e.equipment_id, coalesce(c.events, 0) AS new_events,
+         (coalesce(e.overheat_count, 0) + coalesce(c.events, 0))::INT AS overheat_count,
+         coalesce(c.hot_now, false) AS hot_now
+  FROM equipment e LEFT JOIN c USING (equipment_id)
+), p AS (
+  SELECT *, greatest(0, 100 - 5 * overheat_count - CASE WHEN hot_now THEN 20 ELSE 0 END)::INT AS health_score FROM h
+)
+SELECT equipment_id, new_events, overheat_count, health_score,
+       CASE WHEN health_score >= 80 THEN 'Healthy' WHEN health_score >= 50 THEN 'Warning' ELSE 'Critical' END
+         AS health_status
+FROM p
+"""
