@@ -1,13 +1,14 @@
 """Quality by weak supervision: rules vote, and their agreement tells how far to trust each.
 
-Every rule calls a document good (1), bad (-1) or abstains (0).  A latent class
-model with independent rules is fitted by expectation maximisation: it learns
-how often each rule speaks and how often it calls good documents good and bad
-ones bad, without any labels.  A document's quality is then the posterior
-probability of the good class, so one doubtful rule no longer rejects a text.
+Every rule calls a document good (1), bad (-1) or abstains (0).  Most faults are
+judged twice, by a strict rule and by a lenient one.  A latent class model with
+independent rules is fitted by expectation maximisation: it learns how often
+each rule calls good documents and bad ones bad, without any labels.  A
+document's quality is then the posterior probability of the good class.  So one
+doubtful vote doesn't reject a text, while votes that back each other do.
 
 All work on documents is Spark SQL expressions.  The fit itself sees only how
-many documents gave each combination of votes, at most 3 to the number of rules.
+many documents gave each combination of votes, a number that the rules bound.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from thermograph.session import cut_lineage
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 SYMBOLS = "#*$%&|<>"
-TRUST = 0.95
-FIRMNESS = 2
+# Before the first step of the fit, texts with fewer bad votes than this count as good.
+BAD_VOTES = 2
+TRUST = 0.9
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -81,51 +83,45 @@ def measures(text: Column) -> dict[str, Column]:
     }.items()}
 
 
-def _vote(good: Column, bad: Column) -> Column:
-    return F.when(bad, -1).when(good, 1).otherwise(0)
-
-
 def votes() -> dict[str, Column]:
     """Each rule's vote on a row with the columns of :func:`measures`."""
     words, chars = F.col("n_words"), F.col("word_chars")
-    return {
-        "length": _vote(words >= 50, words < MIN_WORDS),
-        "symbols": _vote(F.col("n_symbols") * 50 <= words, F.col("n_symbols") * 10 > words),
-        "repeats": _vote(F.col("n_repeat_words") * 20 <= words, F.col("n_repeat_words") * 5 > words),
-        "lines": _vote(F.col("n_dup_lines") * 100 <= words, F.col("n_dup_lines") * 20 > words),
-        "word_length": _vote(chars.between(words * 3, words * 10), ~chars.between(words * 2, words * 15)),
-        "capitals": _vote(F.col("n_capitals") * 10 <= chars, F.col("n_capitals") * 4 > chars),
-    }
-
 
-def fit_votes(counts: dict[tuple[int, ...], int], steps: int = 100) -> tuple[float, list[dict[int, float]]]:
+    def vote(bad: Column) -> Column:
+        return F.when(bad, -1).otherwise(1)
+    found = {"short": vote(words < 50), "tiny": vote(words < MIN_WORDS)}
+    shares = {"symbols": ("n_symbols", words, 50, 10), "repeats": ("n_repeat_words", words, 20, 5),
+              "lines": ("n_dup_lines", words, 100, 20), "capitals": ("n_capitals", chars, 10, 4)}
+    judged = {}
+    for name, (count, whole, strict, lenient) in shares.items():
+        judged[f"some_{name}"] = F.col(count) * strict > whole
+        judged[f"many_{name}"] = F.col(count) * lenient > whole
+    judged["odd_word_length"] = ~chars.between(words * 3, words * 10)
+    judged["wild_word_length"] = ~chars.between(words * 2, words * 15)
+    return found | {name: F.when(words == 0, 0).otherwise(vote(bad)) for name, bad in judged.items()}
+
+
+def fit_votes(counts: dict[tuple[int, ...], int], steps: int = 60) -> tuple[float, list[dict[int, float]]]:
     """Expectation maximisation over counted vote combinations.
 
     Returns the log odds that a document is good before any vote, and what
-    each rule's vote adds to them; an abstention adds nothing.  Rules that catch
-    different faults seldom agree, and likelihood alone would then trust only
-    the largest fault.  So the fit starts from the belief that ``TRUST`` of a
-    rule's bad votes are right, and as many of the documents without one good.
-    Both are held as firmly as ``FIRMNESS`` times the documents they speak of;
-    the votes of the other rules move them from there.
+    each rule's vote adds to them; an abstention adds nothing.  The fit starts
+    from the belief that documents with ``BAD_VOTES`` bad votes or more are bad.
     """
-    rules = range(len(next(iter(counts), ())))
-    against = [sum(n for v, n in counts.items() if v[k] == -1) * FIRMNESS for k in rules]
-    good = {v: 1 - TRUST if -1 in v else TRUST for v in counts}
-    believed = [FIRMNESS * sum(n * abs(c - good[v]) for v, n in counts.items()) for c in (0, 1)]
-    prior, adds = 0.0, [{vote: 0.0 for vote in (-1, 0, 1)} for _ in rules]
+    good = {v: 1 - TRUST if v.count(-1) >= BAD_VOTES else TRUST for v in counts}
+    prior, adds = 0.0, [{vote: 0.0 for vote in (-1, 0, 1)} for _ in next(iter(counts), ())]
     for _ in range(steps if counts else 0):
-        total = [1 + sum(n * abs(c - good[v]) for v, n in counts.items()) for c in (0, 1)]
-        seen = math.log(total[0] / total[1])
-        prior = math.log((total[0] + believed[0]) / (total[1] + believed[1]))
-        for k in rules:
-            for vote in (-1, 1):
-                right = 1 + sum(n * good[v] for v, n in counts.items() if v[k] == vote)
-                wrong = 1 + sum(n * (1 - good[v]) for v, n in counts.items() if v[k] == vote)
-                if vote == -1:
-                    right, wrong = right + against[k] * (1 - TRUST), wrong + against[k] * TRUST
-                adds[k][vote] = math.log(right / wrong) - (prior if vote == -1 else seen)
-        good = {v: _chance(prior + sum(adds[k][v[k]] for k in rules)) for v in counts}
+        right = 1 + sum(n * good[v] for v, n in counts.items())
+        wrong = 1 + sum(n * (1 - good[v]) for v, n in counts.items())
+        prior = math.log(right / wrong)
+        for k, add in enumerate(adds):
+            # Documents of each class by this rule's vote, one more of each so that no chance is 0.
+            seen = {vote: (1 + sum(n * good[v] for v, n in counts.items() if v[k] == vote),
+                           1 + sum(n * (1 - good[v]) for v, n in counts.items() if v[k] == vote)) for vote in (-1, 1)}
+            spoke = [seen[-1][c] + seen[1][c] for c in (0, 1)]
+            for vote, (of_good, of_bad) in seen.items():
+                add[vote] = math.log(of_good / spoke[0]) - math.log(of_bad / spoke[1])
+        good = {v: _chance(prior + sum(add[vote] for add, vote in zip(adds, v))) for v in counts}
     return prior, adds
 
 
