@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source has a target number of words.  A source whose target exceeds its
-size first gets whole copies of all its documents; the rest of the target is a
-sample without replacement.  Documents are ranked by the random odds of a
+Each source has a target number of words.  Longer documents are worth more: how
+often one is expected in the mix grows with the square root of its size class.
+Whole expected copies are certain; what is left over is each document's chance
+in a sample without replacement.  Documents are ranked by the random odds of a
 uniform number divided by the odds of their inclusion, and the lowest ranks are
 taken until the words of the sample reach the target.  The random numbers are
 hashes of the documents, so a rerun takes the same ones.
@@ -43,6 +44,22 @@ def source_targets(sizes: Sequence[tuple[str | None, int]], weights: Sequence[fl
     return targets
 
 
+def expected_copies(classes: dict[int, int], target: float, most_copies: int = MOST_COPIES) -> dict[int, float]:
+    """How often documents of each size class are expected in the mix, so that their words make up ``target``.
+
+    ``classes`` has the words of each class k, whose sizes start at 2 ** k.
+    Copies grow with the root of 2 ** k, up to ``most_copies``.
+    """
+    found, left = {}, dict(classes)
+    for k in sorted(classes, reverse=True):  # the first to reach the limit first
+        scale = target / max(1e-9, sum(2 ** (j / 2) * words for j, words in left.items()))
+        found[k] = min(float(most_copies), scale * 2 ** (k / 2))
+        if found[k] < most_copies:
+            return found | {j: scale * 2 ** (j / 2) for j in left}
+        target -= found[k] * left.pop(k)
+    return found
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
@@ -55,6 +72,11 @@ def _draws(docs: DataFrame, seed: int) -> dict[str, Column]:
             "draw": (F.pmod(digest, F.lit(1 << 52)) + 0.5) / float(1 << 52)}
 
 
+def size_class(size: Column) -> Column:
+    """The k for which a size lies from 2 ** k up to 2 ** (k + 1); 0 for no size."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1)) + 0.5)).cast("int")
+
+
 def _rank(draw: Column, chance: Column) -> Column:
     """Pareto order: odds drawn over odds of inclusion; null when no sample is taken."""
     return F.when((chance > 0) & (chance < 1), (draw / (1 - draw)) / (chance / (1 - chance)))
@@ -62,26 +84,32 @@ def _rank(draw: Column, chance: Column) -> Column:
 
 def mixing_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
                 most_copies: int = MOST_COPIES) -> DataFrame:
-    """What to take from each source of ``sized`` (source, size, draw), a row per source.
+    """What to take from each source of ``sized`` (source, size, draw), a row per source and size class.
 
     ``whole_copies`` of every document, one more of those ranked before
     ``cut_rank``, and one more of the document at ``extra_rank``: the one whose
     size best fills the gap that the sample leaves.  Only the list of sources
     passes through the driver.
     """
-    sizes = [(r["source"], r["size"]) for r in
-             sized.groupBy("source").agg(F.sum("size").alias("size")).collect()]
+    classes: dict[str | None, dict[int, int]] = {}
+    for source, k, words in (sized.groupBy("source", size_class(F.col("size"))).agg(F.sum("size")).collect()):
+        classes.setdefault(source, {})[k] = words
+    sizes = [(name, sum(words.values())) for name, words in classes.items()]
     targets = source_targets(sizes, weights, most_copies)
-    whole = {name: math.floor(targets[name] / size) if size else 0 for name, size in sizes}
+    rows = []
+    for name, size in sizes:
+        copies = expected_copies(classes[name], targets[name], most_copies)
+        whole = {k: math.floor(n + 1e-9) for k, n in copies.items()}
+        wanted = targets[name] - sum(whole[k] * words for k, words in classes[name].items())
+        rows += [(name, k, size, targets[name], whole[k], max(0.0, wanted), max(0.0, n - whole[k]))
+                 for k, n in copies.items()]
     sources = sized.sparkSession.createDataFrame(
-        [(name, size, targets[name], whole[name], targets[name] - whole[name] * size,
-          targets[name] / size - whole[name] if size else 0.0) for name, size in sizes],
-        "of_source string, source_size long, target double, whole_copies int, wanted double, "
+        rows, "of_source string, of_class int, source_size long, target double, whole_copies int, wanted double, "
         "chance double")
-    ranked = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of_source")))
+    ranked = (sized.join(sources, _in_plan())
               .withColumn("rank", _rank(F.col("draw"), F.col("chance")))
               .where("rank IS NOT NULL")
-              .withColumn("band", F.floor(F.col("draw") * RANK_BANDS)))
+              .withColumn("band", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BANDS)))
     # The band of ranks in which the wanted words are reached, then the place within it.
     by_source = Window.partitionBy("of_source")
     bands = (ranked.groupBy("of_source", "wanted", "band").agg(F.sum("size").alias("words"))
@@ -91,7 +119,7 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
              .select(F.col("of_source").alias("cut_source"), F.col("band").alias("cut_band"),
                      (F.col("upto") - F.col("words")).alias("before")))
     at_cut = F.col("of_source").eqNullSafe(F.col("cut_source"))
-    cuts = (ranked.join(F.broadcast(bands), at_cut & (F.col("band") == F.col("cut_band")))
+    cuts = (ranked.join(bands, at_cut & (F.col("band") == F.col("cut_band")))
             .withColumn("upto", F.col("before") + F.sum("size").over(by_source.orderBy("rank")))
             .groupBy("cut_source")
             .agg(F.min(F.when(F.col("upto") > F.col("wanted"), F.col("rank"))).alias("cut_rank"),
@@ -100,7 +128,7 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
             .select("cut_source", "cut_rank",
                     (F.col("cut_wanted") - F.coalesce("reached", "before")).alias("gap")))
     miss = F.abs(F.col("size") - F.col("gap"))
-    extras = (ranked.join(F.broadcast(cuts), at_cut & (F.col("rank") >= F.col("cut_rank")))
+    extras = (ranked.join(cuts, at_cut & (F.col("rank") >= F.col("cut_rank")))
               .where(miss < F.col("gap")).groupBy("cut_source")
               .agg(F.min(F.struct(miss.alias("miss"), "rank")).alias("best"))
               .select(F.col("cut_source").alias("extra_source"),
@@ -108,15 +136,19 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
     return cut_lineage(
         sources.join(cuts, at_cut, "left")
         .join(extras, F.col("of_source").eqNullSafe(F.col("extra_source")), "left")
-        .select("of_source", "source_size", "target", "whole_copies", "chance", "cut_rank",
+        .select("of_source", "of_class", "source_size", "target", "whole_copies", "chance", "cut_rank",
                 "extra_rank"))
 
 
+def _in_plan() -> Column:
+    return F.col("source").eqNullSafe(F.col("of_source")) & (size_class(F.col("size")) == F.col("of_class"))
+
+
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds the plan's columns and ``copies``, how often each document is taken."""
     rank = _rank(F.col("draw"), F.col("chance"))
     sampled = F.coalesce((rank < F.col("cut_rank")) | (rank == F.col("extra_rank")), F.lit(False))
-    return (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of_source")))
+    return (sized.join(plan, _in_plan())
             .withColumn("copies", F.col("whole_copies") + sampled.cast("int")))
 
 
