@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm.tables import documents
+from thermograph.session import scratch_path
 
 # Kind, pattern, least length, and the group whose length counts; ties of start go in this order.
 BASE_RULES = (
@@ -105,16 +106,22 @@ def scan_with_ledger(docs: DataFrame, ledger_path: str) -> DataFrame:
             raise
         ledger = None
     scan_new(docs, ledger).write.mode("append").parquet(ledger_path)
-    findings = spark.read.parquet(ledger_path).where(F.col("rules") == RULES_VERSION)
+    findings = spark.read.parquet(ledger_path).where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0))
     return with_spans(docs, findings.dropDuplicates(["content"]))
 
 
-def redact(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def new_ledger(spark: SparkSession) -> str:
+    """A path for a ledger that serves one run; keep one of your own to scan only new contents."""
+    return scratch_path(spark, "secret-ledger")
+
+
+def redact(docs: DataFrame, mask: str = "[SECRET]", ledger_path: str | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping ones count as one.
 
-    Rows and other columns stay as they are, null texts included.
+    Rows and other columns stay as they are, null texts included.  Contents
+    known to the ledger aren't scanned again.
     """
-    found = with_spans(docs, scan_new(docs))
+    found = scan_with_ledger(docs, ledger_path or new_ledger(docs.sparkSession))
     text = F.col("row.text")
 
     def cut(done: Column, span: Column) -> Column:
@@ -143,10 +150,10 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger_path: str | None
     """Secrets in all stored documents: counts by basic kind, a digest of those spans, and all spans.
 
     Spans are ``kind:start:end`` in code points, end exclusive, ordered by start
-    and then rule.  With ``ledger_path`` only contents new to the ledger are scanned.
+    and then rule.  Only contents new to the ledger at ``ledger_path`` are scanned.
     """
     docs = documents(spark, data_dir).select("doc_id", "text")
-    found = scan_with_ledger(docs, ledger_path) if ledger_path else with_spans(docs, scan_new(docs))
+    found = scan_with_ledger(docs, ledger_path or new_ledger(spark))
     base = F.filter("spans", lambda s: s["place"] < len(BASE_RULES))
     return found.select("row.doc_id", *(
         F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}")
