@@ -164,21 +164,24 @@ def near_duplicates(docs: DataFrame, n_words: int = 2) -> DataFrame:
 
 
 def _with_own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` and own_id: the doc_id, or a hash from ``NO_ID`` on where it is null or names another text too.
+    """row (all columns of ``docs``), text and own_id.
 
-    Of several texts with one doc_id, one keeps it.
+    own_id is the doc_id, or a hash from ``NO_ID`` on where it is null or names
+    another text too.  Of several texts with one doc_id, one keeps it.
     """
     text_hash = F.xxhash64("text")
     hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
-    clashes = cut_lineage(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("clash_id"))
-                          .agg(F.min(text_hash).alias("clash_first"), F.max(text_hash).alias("clash_last"))
-                          .where("clash_first < clash_last").drop("clash_last"))
     doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", doc_id.alias("doc_id"),
+                       text_hash.alias("text_hash"), hashed.alias("hashed"))
+    clashes = cut_lineage(rows.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("clash_id"))
+                          .agg(F.min("text_hash").alias("first_hash"), F.max("text_hash").alias("last_hash"))
+                          .where("first_hash < last_hash").drop("last_hash"))
     if clashes.isEmpty():
-        return docs.withColumn("own_id", F.coalesce(doc_id, hashed))
-    first = F.col("clash_first").isNull() | (F.col("clash_first") == text_hash)
-    return (docs.join(clashes, F.col("doc_id") == F.col("clash_id"), "left")
-            .withColumn("own_id", F.coalesce(F.when(first, doc_id), hashed)).drop("clash_id", "clash_first"))
+        return rows.select("row", "text", F.coalesce("doc_id", "hashed").alias("own_id"))
+    first = F.col("first_hash").isNull() | (F.col("first_hash") == F.col("text_hash"))
+    return (rows.join(clashes, F.col("doc_id") == F.col("clash_id"), "left")
+            .select("row", "text", F.coalesce(F.when(first, F.col("doc_id")), "hashed").alias("own_id")))
 
 
 def keep_one(docs: DataFrame, n_words: int = 2) -> DataFrame:
@@ -195,10 +198,10 @@ def keep_one(docs: DataFrame, n_words: int = 2) -> DataFrame:
     kept = groups.where(f"kept AND (n_shingles > 0 OR own_id < {NO_ID})").groupBy("own_id").agg(F.count("*").alias("n"))
     repeated = cut_lineage(kept.where("n > 1").select("own_id"))
     gone = groups.where("NOT kept").select("own_id").union(repeated).distinct()
-    once = owned.join(gone, "own_id", "left_anti").select(*docs.columns)
+    once = owned.join(gone, "own_id", "left_anti").select("row.*")
     if repeated.isEmpty():
         return once
-    return once.unionByName(owned.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"]).select(*docs.columns))
+    return once.unionByName(owned.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
