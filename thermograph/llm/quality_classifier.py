@@ -23,7 +23,7 @@ from thermograph.llm.tables import documents
 
 BUCKETS = 1 << 17
 DIMENSIONS = 12
-NGRAMS = (3, 4)
+NGRAMS = (2, 3, 4)
 MOST_EXAMPLES = 1500
 KEPT_WORDS = 1_000_000
 REPEAT = b" "
