@@ -33,7 +33,7 @@ from thermograph.session import scratch_path
 
 # Counts above this are taken as they are.
 MOST_DISCOUNTED = 5
-TOKENS_PER_BLOCK = 1_500_000
+TOKENS_PER_BLOCK = 1_000_000
 TOKENS_PER_RANGE = 3_000_000
 # Stands for the end of a text, and as the word before its first one; never a word itself.
 EDGE = b"\n"
