@@ -160,8 +160,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    measured = F.struct(*(value.alias(name) for name, value in measures(F.col("text")).items()))
+    # Exploding keeps the optimizer from writing the measures out again in every rule that reads them.
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-                       *(value.alias(name) for name, value in measures(F.col("text")).items()))
+                       F.explode(F.array(measured)).alias("measured")).select("row", "measured.*")
     verdicts = _verdicts(cut_lineage(rows.drop("row")))
     return rows.where(verdicts["kept"]).select("row.*")
 
