@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source has a target number of words.  Longer documents are worth more: how
-often one is expected in the mix grows with the square root of its size class.
+often one is expected in the mix grows with the fourth root of its size class.
 Whole expected copies are certain; what is left over is each document's chance
 in a sample without replacement.  Documents are ranked by the random odds of a
 uniform number divided by the odds of their inclusion, and the lowest ranks are
@@ -48,14 +48,14 @@ def expected_copies(classes: dict[int, int], target: float, most_copies: int = M
     """How often documents of each size class are expected in the mix, so that their words make up ``target``.
 
     ``classes`` has the words of each class k, whose sizes start at 2 ** k.
-    Copies grow with the root of 2 ** k, up to ``most_copies``.
+    Copies grow with the fourth root of 2 ** k, up to ``most_copies``.
     """
     found, left = {}, dict(classes)
     for k in sorted(classes, reverse=True):  # the first to reach the limit first
-        scale = target / max(1e-9, sum(2 ** (j / 2) * words for j, words in left.items()))
-        found[k] = min(float(most_copies), scale * 2 ** (k / 2))
+        scale = target / max(1e-9, sum(2 ** (j / 4) * words for j, words in left.items()))
+        found[k] = min(float(most_copies), scale * 2 ** (k / 4))
         if found[k] < most_copies:
-            return found | {j: scale * 2 ** (j / 2) for j in left}
+            return found | {j: scale * 2 ** (j / 4) for j in left}
         target -= found[k] * left.pop(k)
     return found
 
