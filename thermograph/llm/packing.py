@@ -46,8 +46,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = (text.as_py() for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"])):
                 ids, start = ids + end, 0
                 for length in piece_lengths(len(ids) // 4, max_length):
                     rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)],

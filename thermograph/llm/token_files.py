@@ -71,8 +71,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 "doc_lengths": lengths, "plane_bytes": sizes, "payload": payload}], schema)
 
         for batch in batches:
-            texts = (text.as_py() for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"])):
                 ids += end
                 doc_ids.append(doc_id)
                 lengths.append(len(ids) // 4)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A space that doesn't stand alone before a word; white space as the tokenizers' patterns see it.
-LOOSE_SPACE = re.compile(r" (?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|\Z)")
-CHARS_AT_ONCE = 4_000_000
+LOOSE_SPACE = (r" (?:[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)")
+BYTES_AT_ONCE = 8_000_000
 
 
 class WordwiseTokenizer:
@@ -25,8 +25,8 @@ class WordwiseTokenizer:
     one drops white space, the other joins a single space to the word after it.
     So the ids of a text are the ids of its words in order, and each distinct
     word is encoded once.  Texts with looser spacing, and texts for any other
-    tokenizer, are encoded whole.  The memory starts afresh once it holds
-    ``most_words`` words.  Strings of special tokens inside a text count as
+    tokenizer, are encoded whole.  The memory holds about ``most_words`` words;
+    beyond that, those not met for the longest time go first.  Strings of special tokens inside a text count as
     ordinary text.
     """
 
@@ -38,34 +38,34 @@ class WordwiseTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.spacing = _spacing(json.loads(settings))
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
+        # Two generations of words, by what stands before the word.
+        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+        self.older: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        some, size = [], 0
-        for text in texts:
-            some.append(text or "")
-            size += len(some[-1])
-            if size >= CHARS_AT_ONCE:
-                yield from self._encode_some(some)
-                some, size = [], 0
-        yield from self._encode_some(some)
-
-    def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        if self.spacing is None:
-            return iter(self._ids(texts))
-        loose = [self.spacing == "joined" and bool(LOOSE_SPACE.search(text)) for text in texts]
-        whole = iter(self._ids([text for text, odd in zip(texts, loose) if odd]))
-        wordwise = iter(self._by_words([text for text, odd in zip(texts, loose) if not odd]))
-        return (next(whole if odd else wordwise) for odd in loose)
+        texts = pc.fill_null(texts, "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield from self._encode_some(texts.slice(start, end - start))
 
-    def _by_words(self, texts: list[str]) -> list[bytes]:
+    def _encode_some(self, texts: pa.Array) -> Iterator[bytes]:
+        if self.spacing is None:
+            return iter(self._ids(texts.to_pylist()))
+        if self.spacing == "dropped":
+            return iter(self._by_words(texts))
+        loose = pc.match_substring_regex(texts, LOOSE_SPACE)
+        whole = iter(self._ids(texts.filter(loose).to_pylist()))
+        wordwise = iter(self._by_words(texts.filter(pc.invert(loose))))
+        return (next(whole if odd else wordwise) for odd in loose.to_pylist())
+
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
         joined = self.spacing == "joined"
-        column = pa.array(texts, pa.large_string())
-        words = pc.split_pattern(column, " ") if joined else pc.ascii_split_whitespace(column)
+        words = pc.split_pattern(texts, " ") if joined else pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._known_ids([f" {word}" for word in distinct] if joined else distinct)
+        ids = self._known_ids(distinct, " " if joined else "")
         # Every word's ids lie in one array; the text is read off it span by span.
         store = np.frombuffer(b"".join(ids), dtype="<u4")
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -79,22 +79,25 @@ class WordwiseTokenizer:
         if not joined:
             return [read[a:b] for a, b in zip(bounds, bounds[1:])]
         # The first word has no space before it.
-        starts = self._known_ids([text.partition(" ")[0] for text in texts])
+        starts = self._known_ids([distinct[k] for k in order[first[:-1]].tolist()], "")
         return [start + read[4 * a:b] for start, a, b in zip(starts, ends[first[:-1] + 1].tolist(), bounds[1:])]
 
-    def _known_ids(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self.known.get, words))
-        new = list({word for word, found in zip(words, ids) if found is None})
-        if new:
-            found = dict(zip(new, self._ids(new)))
-            ids = [found[word] if known is None else known for word, known in zip(words, ids)]
-            if len(self.known) + len(new) > self.most_words:
-                self.known = {}
-            self.known.update(found)
+    def _known_ids(self, words: list[str], before: str) -> list[bytes]:
+        known, older = self.known[before], self.older[before]
+        ids = list(map(known.get, words))
+        lacking = {word for word, ready in zip(words, ids) if ready is None}
+        if lacking:
+            found = {word: older[word] for word in lacking if word in older}
+            new = list(lacking.difference(found))
+            found.update(zip(new, self._ids([before + word for word in new] if before else new)))
+            ids = [found[word] if ready is None else ready for word, ready in zip(words, ids)]
+            if len(known) + len(found) > self.most_words // 2:
+                self.older[before], self.known[before] = known, {}
+            self.known[before].update(found)
         return ids
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
