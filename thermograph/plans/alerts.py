@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thermograph.functions import rules
 from thermograph.operators import alerts as ops
 from thermograph.operators.readings import READING_COLUMNS, registered
+from thermograph.operators.registry_history import replay
 from thermograph.operators.sequence import with_previous
 from thermograph.plans import sinks
 from thermograph.session import cut_lineage, scratch_path
@@ -49,6 +50,13 @@ def alert_digest(spark: SparkSession, data_dir: str, recipients: str = ops.DEFAU
     return spark.read.parquet(path)
 
 
+def replay_alerts(spark: SparkSession, data_dir: str, cooldown_minutes: int = ops.COOLDOWN_MINUTES) -> DataFrame:
+    """Alerts by the registry as it stood at each reading, from its history of requests."""
+    history = replay(*(load(spark, data_dir, name) for name in (
+        "registrations", "equipment_patches", "removals", "equipment")))
+    return ops.replay_alerts(spark, load(spark, data_dir, "telemetry"), history.versions, cooldown_minutes)
+
+
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.alert_counts(throttle_alerts(spark, data_dir))
 

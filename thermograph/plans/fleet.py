@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators import fleet as ops
-from thermograph.operators import forecast, latest
+from thermograph.operators import forecast, latest, timeline
 from thermograph.operators.profiles import breach_episodes
 from thermograph.plans import sinks
 from thermograph.session import cut_lineage, scratch_path
@@ -132,6 +132,12 @@ def breach_forecast(spark: SparkSession, data_dir: str, past_days: int = forecas
     return forecast.breach_forecast(breaches, equipment, breaches.agg(F.max("day")).first()[0], past_days)
 
 
+def fleet_timeline(spark: SparkSession, data_dir: str, step_seconds: int = timeline.STEP_SECONDS) -> DataFrame:
+    """Machines per past hour and location, by the thermal status shown at that time."""
+    equipment, telemetry = _tables(spark, data_dir)
+    return timeline.fleet_timeline(telemetry, equipment, step_seconds)
+
+
 # ---- reference SQL (DuckDB dialect, tables registered as views by name) ----
 # Statements of what the fleet jobs return, used by the tests as an oracle.
 
@@ -339,3 +345,29 @@ SELECT equipment_id, new_events, overheat_count, health_score,
          AS health_status
 FROM p
 """
+
+FLEET_TIMELINE_SQL = """
+WITH readings AS (
+  SELECT DISTINCT log_id, equipment_id, current_temp, ts FROM telemetry
+  WHERE ts IS NOT NULL AND equipment_id IN (SELECT equipment_id FROM equipment)),
+moments AS (
+  SELECT unnest(generate_series(to_timestamp(ceil(epoch(min(ts)) / 3600) * 3600),
+                                to_timestamp(ceil(epoch(max(ts)) / 3600) * 3600), INTERVAL 1 HOUR)) AS moment
+  FROM readings),
+counted AS (
+  SELECT moment, equipment_id, max_temp_threshold, coalesce(nullif(location, ''), 'Not Specified') AS location
+  FROM moments JOIN equipment ON created_at IS NULL OR created_at <= moment),
+seen AS (
+  SELECT c.*, t.ts FROM counted c ASOF LEFT JOIN (SELECT DISTINCT equipment_id, ts FROM readings) t
+  ON c.equipment_id = t.equipment_id AND c.moment >= t.ts),
+shown AS (
+  SELECT s.moment, s.location, s.equipment_id,
+         CASE WHEN isnan(r.current_temp) THEN 'NORMAL' WHEN r.current_temp > s.max_temp_threshold THEN 'ALERT'
+              WHEN r.current_temp > s.max_temp_threshold * 0.9 THEN 'WARNING' ELSE 'NORMAL' END AS status
+  FROM seen s LEFT JOIN readings r ON r.equipment_id = s.equipment_id AND r.ts = s.ts)
+SELECT timezone('UTC', moment) AS moment, location, count(DISTINCT equipment_id) AS machines,
+       count(DISTINCT equipment_id) FILTER (status = 'ALERT') AS alert,
+       count(DISTINCT equipment_id) FILTER (status = 'WARNING') AS warning,
+       count(DISTINCT equipment_id) FILTER (status = 'NORMAL') AS normal
+FROM shown GROUP BY ALL
+"""
