@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.operators import profiles
+from thermograph.operators import habits, profiles
 from thermograph.operators import readings as ops
 from thermograph.sources import tables
 from thermograph.sources.tables import load, table_path
@@ -174,6 +174,11 @@ def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                   load(spark, data_dir, "equipment"))
 
 
+def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings outside their machine's usual range at that time of day."""
+    return habits.unusual_readings(load(spark, data_dir, "telemetry"))
+
+
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.breach_episodes(load(spark, data_dir, "telemetry"),
                                     load(spark, data_dir, "equipment"))
