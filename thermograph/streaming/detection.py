@@ -11,22 +11,24 @@ so on in-order input the stream equals the batch answer however it is cut
 into micro-batches.
 
 State lives in the checkpoint and never expires: it is five numbers per
-machine, and every ``log_id`` seen, which tells repeated copies from readings
-that merely land late.  The ids grow with the history; for long ones, set Spark's
-RocksDB state store, which keeps them on disk instead of in memory.  There is no
+machine, and a bit for every ``log_id`` seen, which tells repeated copies from
+readings that merely land late.  Bits are kept in compressed blocks of
+neighbouring ids, so a batch only touches the few blocks that its ids lie in, and
+long histories take some hundred bytes for thousands of readings.  There is no
 watermark, as Spark would drop the readings behind it; a machine may lag any
 time behind the others or fall silent for as long as it likes.
 """
 
 from __future__ import annotations
 
+import zlib
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermograph import schemas
@@ -38,6 +40,12 @@ from thermograph.streaming.ingest import feed
 # Files read per micro-batch unless given, so that a backlog isn't one huge batch.
 FILES_PER_BATCH = 64
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# The last bits of an id give its place in a block, the others name the block.
+BLOCK_BITS = 14
+
 STATE_SCHEMA = ("last_ts long, last_temp double, last_log_id long, max_log_id long, "
                 "last_alert long")
 RAPID_SCHEMA = ("log_id long, equipment_id long, ts timestamp, current_temp double, "
@@ -112,6 +120,32 @@ def _step(pdf: pd.DataFrame, st: tuple | None, max_age_us: int, rise: float,
     return out, (last_ts, last_temp, last_log, max_log, last_alert)
 
 
+class _Unseen(StatefulProcessor):
+    """Passes on the readings of one block of ids that didn't arrive before, each id once."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "bits binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        stored = self.seen.get()
+        seen = (np.unpackbits(np.frombuffer(zlib.decompress(stored[0]), dtype=np.uint8))
+                if stored else np.zeros(1 << BLOCK_BITS, dtype=np.uint8))
+        for readings in rows:
+            readings = readings.drop_duplicates("log_id")
+            places = readings["log_id"].to_numpy() % (1 << BLOCK_BITS)
+            fresh = seen[places] == 0
+            seen[places] = 1
+            yield readings.loc[fresh, schemas.TELEMETRY.names]
+        self.seen.update((zlib.compress(np.packbits(seen)),))
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """The stream without repeated copies, however much later they arrive."""
+    return (readings.select(*schemas.TELEMETRY.names, F.shiftright("log_id", BLOCK_BITS).alias("block"))
+            .groupBy("block")
+            .transformWithStateInPandas(_Unseen(), schemas.TELEMETRY, "Append", "None"))
+
+
 def _state_fn(max_age_us: int, rise: float, cooldown_us: int | None):
     def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(chunks), ignore_index=True)
@@ -134,7 +168,7 @@ def rapid_heating_stream(readings: DataFrame, max_age_seconds: int = PREVIOUS_MA
                          rise: float = RAPID_RISE) -> DataFrame:
     """Per reading: late flag, previous on-time reading under a minute old, change and flag."""
     fn = _state_fn(max_age_seconds * _US, rise, None)
-    return readings.dropDuplicates(["log_id"]).groupBy("equipment_id").applyInPandasWithState(
+    return first_arrivals(readings).groupBy("equipment_id").applyInPandasWithState(
         fn, RAPID_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
@@ -142,7 +176,7 @@ def alert_stream(readings: DataFrame, equipment: DataFrame, cooldown_minutes: in
                  max_age_seconds: int = PREVIOUS_MAX_AGE_SECONDS, rise: float = RAPID_RISE) -> DataFrame:
     """Throttled alerts of registered machines; the cooldown survives batches and restarts."""
     reg = equipment.select("equipment_id", "max_temp_threshold")
-    joined = readings.dropDuplicates(["log_id"]).join(reg, "equipment_id")
+    joined = first_arrivals(readings).join(reg, "equipment_id")
     fn = _state_fn(max_age_seconds * _US, rise, cooldown_minutes * 60 * _US)
     return joined.groupBy("equipment_id").applyInPandasWithState(
         fn, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -150,10 +184,23 @@ def alert_stream(readings: DataFrame, equipment: DataFrame, cooldown_minutes: in
 
 def start_to_files(frame: DataFrame, out_dir: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Write a stream through Spark's exactly-once Parquet file sink."""
-    return (frame.writeStream.format("parquet").outputMode("append")
-            .option("path", out_dir).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
+    """Write a stream through Spark's exactly-once Parquet file sink.
+
+    The stream keeps its state in RocksDB.  A query takes over the session's settings when it
+    starts, so the session itself gets its own choice of state store back.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return (frame.writeStream.format("parquet").outputMode("append")
+                .option("path", out_dir).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def start_rapid_heating(spark: SparkSession, telemetry_path: str, out_dir: str, checkpoint: str,
