@@ -23,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from thermograph import schemas
 from thermograph.functions import rules
 from thermograph.operators import ingest as ops
+from thermograph.session import cut_lineage
 from thermograph.sources.tables import read_table
+from thermograph.streaming import tables
 
-SUMMARY_WATERMARK = "15 minutes"
+SUMMARY_SCHEMA = "bucket_start timestamp, accepted long, rejected long"
 
 
 def feed(spark: SparkSession, path: str, schema=schemas.READING_PAYLOADS,
@@ -39,8 +41,7 @@ def feed(spark: SparkSession, path: str, schema=schemas.READING_PAYLOADS,
 
 def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
     """Readings accepted by all committed batches before ``batch_id`` (one small read)."""
-    from thermograph.streaming.tables import filesystem
-    root, fs = filesystem(spark, f"{out_dir}/accepted")
+    root, fs = tables.filesystem(spark, f"{out_dir}/accepted")
     if not fs.exists(root):
         return 0
     jvm = spark.sparkContext._jvm
@@ -97,28 +98,19 @@ def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_summary(spark: SparkSession, feed_path: str, registry_path: str, out_dir: str,
                   checkpoint: str, width_seconds: int = ops.SUMMARY_WIDTH_SECONDS,
-                  watermark: str = SUMMARY_WATERMARK, files_per_batch: int | None = None,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Accepted and rejected messages per arrival bucket, kept in a keyed table.
 
-    Arrival stamps up to ``watermark`` older than the newest seen still count;
-    a bucket is final once the watermark passes its end.  Each micro-batch
-    replaces the changed buckets in ``out_dir`` (one row per bucket).
+    Each micro-batch adds its counts to the stored ones of the buckets it touches, however old
+    those are, so the stream itself carries no state.
     """
-    from thermograph.streaming import tables
-    registry = read_table(spark, registry_path, schemas.EQUIPMENT)
-    routed = ops.route_readings(feed(spark, feed_path, files_per_batch=files_per_batch),
-                                registry)
-    counts = (routed.withWatermark("ts", watermark)
-              .groupBy(F.window("ts", f"{int(width_seconds)} seconds").start.alias("bucket_start"))
-              .agg(F.count_if(F.col("error").isNull()).alias("accepted"),
-                   F.count_if(F.col("error").isNotNull()).alias("rejected")))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(spark, out_dir, batch_id, batch, ["bucket_start"])
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
+        registry = read_table(spark, registry_path, schemas.EQUIPMENT)
+        new = cut_lineage(ops.ingest_summary(ops.route_readings(batch, registry), width_seconds))
+        stored = tables.read_table_at(spark, out_dir, SUMMARY_SCHEMA, "bucket_start", batch_id - 1)
+        total = (stored.join(new, "bucket_start", "left_semi").unionByName(new).groupBy("bucket_start")
+                 .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+        tables.upsert(spark, out_dir, batch_id, total, "bucket_start")
+    writer = (feed(spark, feed_path, files_per_batch=files_per_batch).writeStream
+              .foreachBatch(handle).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"processingTime": "3 seconds"})).start()
-
-
-SUMMARY_SCHEMA = "bucket_start timestamp, accepted long, rejected long"

@@ -2,10 +2,10 @@
 
 ``start_overview`` keeps, per machine, only the readings that can still reach
 the overview: the newest ``n`` by ``(ts, log_id)`` plus every reading tied on
-the newest time.  Each micro-batch merges its readings into that small table
-(only touched machines change), reloads the registry, and stores a fresh
-overview computed from the kept readings, which equals the overview over the
-whole history.
+the newest time.  Each micro-batch reloads the registry and renews the kept
+readings and overview rows of the machines that sent readings or whose registry
+row changed; it writes nothing for the others.  The result equals the overview
+over the whole history.
 
 ``start_last_seen`` keeps the newest time per machine; a micro-batch upserts
 the machines it touched, and late readings cannot lower a stored time.
@@ -13,13 +13,15 @@ the machines it touched, and late readings cannot lower a stored time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from thermograph import schemas
 from thermograph.operators import fleet
-from thermograph.operators.latest import TREND_POINTS
+from thermograph.operators.latest import TREND_POINTS, latest_per_equipment, recent_history
+from thermograph.session import cut_lineage
 from thermograph.sources.tables import read_table
 from thermograph.streaming import tables
 from thermograph.streaming.detection import readings_stream
@@ -27,32 +29,47 @@ from thermograph.streaming.detection import readings_stream
 POLL_INTERVAL = "3 seconds"
 KEPT_SCHEMA = schemas.TELEMETRY
 LAST_SEEN_SCHEMA = "equipment_id long, last_ts timestamp"
+REGISTRY_SCHEMA = StructType([*schemas.EQUIPMENT.fields, StructField("listed", BooleanType())])
+OVERVIEW_SCHEMA = ("equipment_id long, name string, max_temp_threshold double, location string, "
+                   "overheat_count int, current_temp double, ts timestamp, status string, "
+                   "health_score int, health_status string, trend_temps array<double>, "
+                   "trend_timestamps array<string>")
+KEY = "equipment_id"
 
 
 def keep_newest(readings: DataFrame, n: int = TREND_POINTS) -> DataFrame:
     """Per machine: the newest ``n`` distinct readings and all readings at the newest time."""
-    distinct = readings.dropDuplicates(["log_id"])
-    w = Window.partitionBy("equipment_id").orderBy(F.col("ts").desc(), F.col("log_id").desc())
-    newest = Window.partitionBy("equipment_id")
-    return (distinct.withColumn("_rank", F.row_number().over(w))
-            .withColumn("_top", F.max("ts").over(newest))
-            .where((F.col("_rank") <= F.lit(n)) | (F.col("ts") == F.col("_top")))
-            .drop("_rank", "_top"))
+    columns = schemas.TELEMETRY.names
+    return (recent_history(readings, n).select(*columns)
+            .unionByName(latest_per_equipment(readings).select(*columns)).dropDuplicates(["log_id"]))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept_root: str,
-                overview_root: str, registry_path: str, n: int = TREND_POINTS) -> None:
+def registry_changes(registry: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows that are new or different in ``registry``; machines gone from it come as not ``listed``."""
+    gone = known.where("listed").join(registry, KEY, "left_anti").withColumn("listed", F.lit(False))
+    return registry.withColumn("listed", F.lit(True)).subtract(known).unionByName(gone)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
+                registry_path: str, n: int = TREND_POINTS) -> None:
     """Fold one micro-batch of readings into the kept readings and refresh the overview."""
-    fresh = batch.select("log_id", "equipment_id", "current_temp", "ts").where(
-        F.col("ts").isNotNull())
-    prev = tables.read_latest(spark, kept_root, KEPT_SCHEMA, before=batch_id)
-    touched = fresh.select("equipment_id").distinct()
-    untouched = prev.join(touched, "equipment_id", "left_anti")
-    renewed = keep_newest(prev.join(touched, "equipment_id", "left_semi").unionByName(fresh), n)
-    tables.write_version(kept_root, batch_id, untouched.unionByName(renewed))
-    kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{kept_root}/v={batch_id}")
-    registry = read_table(spark, registry_path, schemas.EQUIPMENT)
-    tables.write_version(overview_root, batch_id, fleet.fleet_overview(registry, kept, n))
+    def before(name, schema):
+        return tables.read_table_at(spark, f"{out_dir}/{name}", schema, KEY, batch_id - 1)
+    known = before("registry", REGISTRY_SCHEMA)
+    changes = cut_lineage(registry_changes(read_table(spark, registry_path, schemas.EQUIPMENT), known))
+    tables.upsert(spark, f"{out_dir}/registry", batch_id, changes, KEY)
+
+    fresh = batch.select(*KEPT_SCHEMA.names).where("ts IS NOT NULL")
+    touched = cut_lineage(fresh.select(KEY).union(changes.select(KEY)).distinct())
+    kept = before("kept", KEPT_SCHEMA).join(touched, KEY, "left_semi").select(*KEPT_SCHEMA.names)
+    kept = cut_lineage(keep_newest(kept.unionByName(fresh), n))
+    tables.upsert(spark, f"{out_dir}/kept", batch_id, kept, KEY)
+
+    registry = tables.read_table_at(spark, f"{out_dir}/registry", REGISTRY_SCHEMA, KEY, batch_id)
+    rows = fleet.fleet_overview(registry.where("listed").drop("listed").join(touched, KEY, "left_semi"), kept, n)
+    removed = changes.where("NOT listed").select(KEY)
+    tables.upsert(spark, f"{out_dir}/overview", batch_id,
+                  rows.unionByName(removed, allowMissingColumns=True), KEY)
 
 
 def start_overview(spark: SparkSession, telemetry_path: str, registry_path: str, out_dir: str,
@@ -60,19 +77,16 @@ def start_overview(spark: SparkSession, telemetry_path: str, registry_path: str,
                    trigger: dict | None = None, n: int = TREND_POINTS) -> StreamingQuery:
     """Keep ``out_dir/overview`` equal to the fleet overview as readings stream in."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, f"{out_dir}/kept", f"{out_dir}/overview",
-                    registry_path, n)
+        merge_batch(spark, batch, batch_id, out_dir, registry_path, n)
     return (readings_stream(spark, telemetry_path, files_per_batch).writeStream
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": POLL_INTERVAL})).start())
 
 
 def current_overview(spark: SparkSession, out_dir: str) -> DataFrame:
-    root = f"{out_dir}/overview"
-    done = tables.versions(spark, root)
-    if not done:
-        raise RuntimeError("no overview has been stored yet")
-    return spark.read.parquet(f"{root}/v={done[-1]}").orderBy("equipment_id")
+    """The overview after the last micro-batch; machines gone from the registry left only their id."""
+    rows = tables.read_latest(spark, f"{out_dir}/overview", OVERVIEW_SCHEMA, KEY)
+    return rows.where("status IS NOT NULL").orderBy(KEY)
 
 
 def start_last_seen(spark: SparkSession, telemetry_path: str, out_dir: str, checkpoint: str,
@@ -81,15 +95,15 @@ def start_last_seen(spark: SparkSession, telemetry_path: str, out_dir: str, chec
     """Upsert each touched machine's newest reading time into ``out_dir``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("equipment_id").agg(F.max("ts").alias("last_ts"))
-        prev = tables.read_latest(spark, out_dir, LAST_SEEN_SCHEMA, before=batch_id)
+        prev = tables.read_table_at(spark, out_dir, LAST_SEEN_SCHEMA, KEY, batch_id - 1)
         merged = (newest.join(prev.withColumnRenamed("last_ts", "_old"), "equipment_id", "left")
                   .select("equipment_id", F.greatest("last_ts", F.coalesce("_old", "last_ts"))
                           .alias("last_ts")))
-        tables.upsert(spark, out_dir, batch_id, merged, ["equipment_id"])
+        tables.upsert(spark, out_dir, batch_id, merged, KEY)
     return (readings_stream(spark, telemetry_path, files_per_batch).writeStream
             .foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": POLL_INTERVAL})).start())
 
 
-def current_table(spark: SparkSession, root: str, schema) -> DataFrame:
-    return tables.read_latest(spark, root, schema)
+def current_last_seen(spark: SparkSession, out_dir: str) -> DataFrame:
+    return tables.read_latest(spark, out_dir, LAST_SEEN_SCHEMA, KEY)
