@@ -40,18 +40,10 @@ def feed(spark: SparkSession, path: str, schema=schemas.READING_PAYLOADS,
 
 
 def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
-    """Readings accepted by all committed batches before ``batch_id`` (one small read)."""
-    root, fs = tables.filesystem(spark, f"{out_dir}/accepted")
-    if not fs.exists(root):
+    """Readings accepted before ``batch_id``; micro-batches are numbered from 0 without gaps."""
+    if batch_id == 0:
         return 0
-    jvm = spark.sparkContext._jvm
-    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
-            if st.getPath().getName().startswith("batch_id=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    done = [b for b in done if b < batch_id]
-    if not done:
-        return 0
-    return int(spark.read.parquet(f"{out_dir}/accepted/batch_id={max(done)}").first()["through"])
+    return spark.read.parquet(f"{out_dir}/accepted/batch_id={batch_id - 1}").first()["through"]
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry_path: str,
