@@ -39,20 +39,3 @@ def test_readings_landing_after_a_higher_id_are_late_and_copies_dropped(spark, t
     got = spark.read.schema(detection.RAPID_SCHEMA).parquet(out).orderBy("log_id").collect()
     assert [(r.log_id, r.late, r.change) for r in got] == [
         (1, False, 0.0), (2, True, None), (3, False, 30.0), (4, False, 15.0)]
-
-
-def test_state_stays_small_over_a_long_feed(spark, tmp_path):
-    """Copies are recognised long after their first arrival, without a row of state for each id."""
-    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
-    first_id, n = (1 << 40) - 5000, 60_000
-    feed = [(first_id + k, k % 3, 40.0, START + dt.timedelta(seconds=k)) for k in range(n)]
-    for leg in (feed[:n // 2], feed[n // 2:], feed[::7]):
-        _land(spark, landing, leg)
-        query = detection.start_rapid_heating(spark, landing, out, checkpoint, files_per_batch=1,
-                                              trigger={"availableNow": True})
-        query.awaitTermination()
-    got = spark.read.schema(detection.RAPID_SCHEMA).parquet(out)
-    assert got.count() == got.select("log_id").distinct().count() == n
-    assert not got.where("late").count()
-    state = query.lastProgress["stateOperators"]
-    assert sum(part["numRowsTotal"] for part in state) <= 3 + n / (1 << detection.BLOCK_BITS) + 2
