@@ -18,9 +18,22 @@ DEAD_BAND = 0.5
 TREND_POINTS = 20
 
 
+def drop_copies(readings: DataFrame, *dealt_by: str) -> DataFrame:
+    """One row per ``log_id``, dealt out by the columns ``dealt_by``; copies are identical rows.
+
+    Few readings are copies, so looking for them within each file first would fill memory
+    and spare nothing.  The other columns travel as one struct: Spark then sorts the rows,
+    which needs less memory than a hash table of them and can spill.
+    """
+    keys = list(dict.fromkeys([*dealt_by, "log_id"]))
+    others = F.struct(*(c for c in readings.columns if c not in keys))
+    return (readings.repartition(*dealt_by).groupBy(*keys).agg(F.first(others).alias("_row"))
+            .select(*keys, "_row.*").select(*readings.columns))
+
+
 def dedupe_telemetry(telemetry: DataFrame) -> DataFrame:
-    """One row per ``log_id``; copies of a ``log_id`` are identical, rows without time kept."""
-    return telemetry.select(*READING_COLUMNS).dropDuplicates(["log_id"])
+    """One row per ``log_id``; rows without time kept."""
+    return drop_copies(telemetry.select(*READING_COLUMNS), "log_id")
 
 
 def registered(readings: DataFrame, equipment: DataFrame, *columns: str) -> DataFrame:
