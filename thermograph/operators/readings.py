@@ -109,9 +109,9 @@ def rolling_trend(telemetry: DataFrame, n: int = TREND_POINTS,
     return seq.select("log_id", "equipment_id", *_trend_arrays("_trend"))
 
 
-def _with_trend(readings: DataFrame, n: int, bucket_seconds: int) -> DataFrame:
+def _with_trend(readings: DataFrame, n: int, bucket_seconds: int, machines: DataFrame | None = None) -> DataFrame:
     """Adds ``_trend``: the last ``n`` readings up to each row, with formatted times."""
-    seq = with_lookback(readings, max(n - 1, 1), bucket_seconds, name="_lb", with_iso=True)
+    seq = with_lookback(readings, max(n - 1, 1), bucket_seconds, name="_lb", with_iso=True, machines=machines)
     own = F.array(F.col("_rec"))
     return seq.withColumn("_trend", F.concat("_lb", own) if n > 1 else own)
 
@@ -128,8 +128,8 @@ def evaluate_readings(telemetry: DataFrame, equipment: DataFrame,
     previous reading); the trend holds the last ``n`` readings up to this one.
     The look-back for the trend and the previous reading share one sort.
     """
-    readings = registered(telemetry.select(*READING_COLUMNS), equipment, "max_temp_threshold")
-    seq = _with_trend(readings, n, bucket_seconds)
+    seq = _with_trend(telemetry.select(*READING_COLUMNS), n, bucket_seconds,
+                      equipment.select("equipment_id", "max_temp_threshold"))
     prev = F.try_element_at(F.col("_lb"), F.lit(-1))
     seq = (seq.withColumn("prev_temp", F.when(F.size("_lb") > 0, prev["current_temp"]))
               .withColumn("prev_ts", F.when(F.size("_lb") > 0, prev["ts"])))
