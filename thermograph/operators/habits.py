@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions import rules
-from thermograph.operators.readings import READING_COLUMNS, dedupe_telemetry
+from thermograph.operators.readings import READING_COLUMNS, drop_copies
 from thermograph.session import cut_lineage
 
 # A machine is judged once it has this many readings on earlier days.
@@ -38,13 +38,15 @@ def _wave(hour: Column) -> tuple[Column, Column]:
     return F.cos(angle), F.sin(angle)
 
 
-def _fit(days: DataFrame, through: int) -> Column:
-    """Level and wave as ``struct<a, b, c>`` from the running sums up to ``through`` days from the row's own.
+_TERMS = ("n", "y", "c", "s", "cc", "ss", "cs", "cy", "sy")
+
+
+def _fit(total: str) -> Column:
+    """Level and wave as ``struct<a, b, c>`` from the sums in the struct ``total``.
 
     Waves are drawn towards none while few hours of the day are known.
     """
-    recent = Window.partitionBy("equipment_id").orderBy("day").rowsBetween(through - RECENT_DAYS + 1, through)
-    total = {name: F.sum(name).over(recent) for name in ("n", "y", "c", "s", "cc", "ss", "cs", "cy", "sy")}
+    total = {name: F.col(total)[name] for name in _TERMS}
     n = total["n"]
     mean = {name: total[name] / n for name in ("y", "c", "s")}
 
@@ -57,6 +59,12 @@ def _fit(days: DataFrame, through: int) -> Column:
     return F.struct((mean["y"] - b * mean["c"] - c * mean["s"]).alias("a"), b.alias("b"), c.alias("c"))
 
 
+def _recent_sums(through: int) -> Column:
+    """The sums over the recent days up to ``through`` days from the row's own."""
+    recent = Window.partitionBy("equipment_id").orderBy("day").rowsBetween(through - RECENT_DAYS + 1, through)
+    return F.struct(*(F.sum(name).over(recent).alias(name) for name in _TERMS))
+
+
 def _expected(curve: str, hour: Column) -> Column:
     cos, sin = _wave(hour)
     return F.col(curve)["a"] + F.col(curve)["b"] * cos + F.col(curve)["c"] * sin
@@ -71,8 +79,10 @@ def _curves(hours: DataFrame) -> DataFrame:
     days = hours.groupBy("equipment_id", "day").agg(
         F.sum("readings").alias("readings"), *(F.sum(term).alias(name) for name, term in terms.items()))
     earlier = Window.partitionBy("equipment_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select("equipment_id", "day", F.coalesce(F.sum("readings").over(earlier), F.lit(0)).alias("known"),
-                       _fit(days, -1).alias("before"), _fit(days, 0).alias("after"))
+    # Each sum is taken once: the fits name them many times over.
+    sums = cut_lineage(days.select("equipment_id", "day", F.coalesce(F.sum("readings").over(earlier), F.lit(0)).alias(
+        "known"), _recent_sums(-1).alias("earlier"), _recent_sums(0).alias("all")))
+    return sums.select("equipment_id", "day", "known", _fit("earlier").alias("before"), _fit("all").alias("after"))
 
 
 def _factors(strays: DataFrame) -> DataFrame:
@@ -96,13 +106,14 @@ def unusual_readings(telemetry: DataFrame) -> DataFrame:
     there are temperatures.
     """
     seconds = F.unix_seconds("ts")
-    readings = (dedupe_telemetry(telemetry.where("ts IS NOT NULL"))
-                .where(F.col("current_temp").isNotNull() & ~rules.not_finite("current_temp"))
-                .select(*READING_COLUMNS, rules.utc_day("ts").alias("day"),
-                        (F.pmod(seconds, F.lit(86400)) / 3600).alias("hour")))
+    # Dealt out once by machine and day, which serves all groups and joins below.
+    readings = drop_copies(
+        telemetry.where(F.col("ts").isNotNull() & F.col("current_temp").isNotNull() & ~rules.not_finite("current_temp"))
+        .select(*READING_COLUMNS, rules.utc_day("ts").alias("day")), "equipment_id", "day").withColumn(
+            "hour", F.pmod(seconds, F.lit(86400)) / 3600)
     temp = F.greatest(F.lit(rules.MIN_TEMP), F.least(F.lit(rules.MAX_TEMP), F.col("current_temp")))
-    hours = (readings.groupBy("equipment_id", "day", F.floor("hour").alias("hour"))
-             .agg(F.median(F.round(temp, 2)).alias("usual"), F.count(F.lit(1)).alias("readings")))
+    hours = cut_lineage(readings.groupBy("equipment_id", "day", F.floor("hour").alias("hour"))
+                        .agg(F.median(F.round(temp, 2)).alias("usual"), F.count(F.lit(1)).alias("readings")))
     # Hours far off a first curve would bend it, so they are drawn closer and the curve is fitted again.
     near = _expected("after", F.col("hour") + 0.5)
     calm = hours.join(_curves(hours).select("equipment_id", "day", "after"), ["equipment_id", "day"]).withColumn(
