@@ -32,7 +32,7 @@ from thermograph import schemas
 from thermograph.functions import rules
 from thermograph.operators import alerts as alerting
 from thermograph.operators.readings import PREVIOUS_MAX_AGE_SECONDS, RAPID_RISE, READING_COLUMNS
-from thermograph.session import cut_lineage
+from thermograph.session import cut_lineage, gather
 from thermograph.sources.tables import read_table
 from thermograph.streaming import tables
 from thermograph.streaming.ingest import feed
@@ -84,7 +84,8 @@ def _judge(arrivals: DataFrame, known: DataFrame, max_age_seconds: int, rise: fl
     keys = [KEY, "block"]
     placed = arrivals.withColumn("block", F.shiftright("log_id", BLOCK_BITS))
     on_time = F.when(~F.col("overtaken"), F.struct("ts", "log_id", "current_temp"))
-    blocks = cut_lineage(placed.groupBy(*keys).agg(F.max(on_time).alias("last"), F.max("log_id").alias("max_log_id")))
+    blocks = cut_lineage(gather(
+        placed.groupBy(*keys).agg(F.max(on_time).alias("last"), F.max("log_id").alias("max_log_id"))))
 
     # What was known before the micro-batch has no block, which sorts first.
     earlier = Window.partitionBy(KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
