@@ -1,9 +1,27 @@
 """Streams spread heavy work over all cores and look again only at the few rows that can count."""
 
+import datetime as dt
+
+from thermograph import schemas
 from thermograph.session import gather
+from thermograph.streaming import ingest
+
+START = dt.datetime(2024, 3, 1, 12)
 
 
 def test_few_rows_lie_in_few_partitions(spark):
     totals = gather(spark.range(0, 500, 1, 300))
     assert totals.rdd.getNumPartitions() == 16
     assert totals.count() == 500
+
+
+def test_messages_of_one_file_are_spread(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        messages = [(seq, START, "{}") for seq in range(1, 101)]  # made up for this test
+        spark.createDataFrame(messages, schemas.READING_PAYLOADS).coalesce(1).write.parquet(str(tmp_path / "feed"))
+        parts = ingest.dealt_out(spark.read.parquet(str(tmp_path / "feed"))).rdd.glom().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(map(len, parts)) < 50
+    assert sorted(r.seq for part in parts for r in part) == list(range(1, 101))

@@ -39,6 +39,14 @@ def feed(spark: SparkSession, path: str, schema=schemas.READING_PAYLOADS,
     return reader.parquet(path)
 
 
+def dealt_out(batch: DataFrame) -> DataFrame:
+    """The messages spread over all cores, however few files they came in.
+
+    A file is often read by a single task, and judging a message takes far longer than moving it.
+    """
+    return batch.repartition("seq")
+
+
 def _accepted_before(spark: SparkSession, out_dir: str, batch_id: int) -> int:
     """Readings accepted before ``batch_id``; micro-batches are numbered from 0 without gaps."""
     if batch_id == 0:
@@ -51,7 +59,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry_
     """Judge, number and store one micro-batch of the feed (idempotent per batch id)."""
     registry = read_table(spark, registry_path, schemas.EQUIPMENT)
     base = base_log_id + _accepted_before(spark, out_dir, batch_id)
-    rows = ops.ingest_readings(batch, registry, base, keep_body=True).persist()
+    rows = ops.ingest_readings(dealt_out(batch), registry, base, keep_body=True).persist()
     try:
         rows.drop("body").write.mode("overwrite").parquet(f"{out_dir}/results/batch_id={batch_id}")
         accepted = rows.where(F.col("error").isNull())
