@@ -4,7 +4,7 @@ import datetime as dt
 
 from thermograph import schemas
 from thermograph.session import gather
-from thermograph.streaming import ingest
+from thermograph.streaming import ingest, tables
 
 START = dt.datetime(2024, 3, 1, 12)
 
@@ -25,3 +25,16 @@ def test_messages_of_one_file_are_spread(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(map(len, parts)) < 50
     assert sorted(r.seq for part in parts for r in part) == list(range(1, 101))
+
+
+def test_tally_judges_spread_messages(spark, tmp_path, monkeypatch):
+    dealt, whole = [], ingest.dealt_out
+    monkeypatch.setattr(ingest, "dealt_out", lambda batch: dealt.append(1) or whole(batch))
+    feed, machines, out, checkpoint = (str(tmp_path / n) for n in ("feed", "machines", "out", "checkpoint"))
+    spark.createDataFrame([(1, "M", 50.0, "Hall", 0, START)], schemas.EQUIPMENT).write.parquet(machines)
+    body = '{"equipment_id": 1, "current_temp": 20.5}'  # made up for this test
+    spark.createDataFrame([(1, START, body), (2, START, "{}")], schemas.READING_PAYLOADS).write.parquet(feed)
+    ingest.start_summary(spark, feed, machines, out, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    assert dealt
+    assert [tuple(r) for r in tables.read_latest(spark, out, ingest.SUMMARY_SCHEMA, "bucket_start").collect()] == [
+        (START, 1, 1)]

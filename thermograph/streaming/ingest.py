@@ -106,7 +106,7 @@ def start_summary(spark: SparkSession, feed_path: str, registry_path: str, out_d
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         registry = read_table(spark, registry_path, schemas.EQUIPMENT)
-        new = cut_lineage(ops.ingest_summary(ops.route_readings(batch, registry), width_seconds))
+        new = cut_lineage(ops.ingest_summary(ops.route_readings(dealt_out(batch), registry), width_seconds))
         stored = tables.read_table_at(spark, out_dir, SUMMARY_SCHEMA, "bucket_start", batch_id - 1)
         total = (stored.join(new, "bucket_start", "left_semi").unionByName(new).groupBy("bucket_start")
                  .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
