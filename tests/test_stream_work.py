@@ -4,7 +4,7 @@ import datetime as dt
 
 from thermograph import schemas
 from thermograph.session import gather
-from thermograph.streaming import ingest, tables
+from thermograph.streaming import ingest, tables, views
 
 START = dt.datetime(2024, 3, 1, 12)
 
@@ -38,3 +38,15 @@ def test_tally_judges_spread_messages(spark, tmp_path, monkeypatch):
     assert dealt
     assert [tuple(r) for r in tables.read_latest(spark, out, ingest.SUMMARY_SCHEMA, "bucket_start").collect()] == [
         (START, 1, 1)]
+
+
+def test_last_times_hold_all_that_is_kept(spark):
+    # Four readings a second, one of them stored twice, and a machine with a single reading.
+    rows = [(k, 1, float(k), START + dt.timedelta(seconds=k // 4)) for k in range(40)]
+    rows += [rows[-1], (100, 2, 5.0, START)]
+    readings = spark.createDataFrame(rows, schemas.TELEMETRY)
+    last = views.last_times(readings, 3)
+    assert sorted(r.log_id for r in last.collect()) == [*range(28, 40), 39, 100]
+    for n in (3, 6):
+        kept = views.keep_newest(views.last_times(readings, n), n)
+        assert sorted(kept.collect()) == sorted(views.keep_newest(readings, n).collect())

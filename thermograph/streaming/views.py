@@ -13,7 +13,7 @@ the machines it touched, and late readings cannot lower a stored time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from thermograph import schemas
 from thermograph.operators import fleet
 from thermograph.operators.latest import TREND_POINTS, latest_per_equipment, recent_history
-from thermograph.session import cut_lineage
+from thermograph.session import cut_lineage, gather
 from thermograph.sources.tables import read_table
 from thermograph.streaming import tables
 from thermograph.streaming.detection import readings_stream
@@ -37,6 +37,15 @@ OVERVIEW_SCHEMA = ("equipment_id long, name string, max_temp_threshold double, l
 KEY = "equipment_id"
 
 
+def last_times(readings: DataFrame, n: int = TREND_POINTS) -> DataFrame:
+    """All readings at each machine's newest ``n`` times, which hold all that ``keep_newest`` keeps.
+
+    Found in one pass, so that only these few are looked at again.
+    """
+    newest_first = Window.partitionBy(KEY).orderBy(F.col("ts").desc())
+    return readings.withColumn("_nth", F.dense_rank().over(newest_first)).where(F.col("_nth") <= n).drop("_nth")
+
+
 def keep_newest(readings: DataFrame, n: int = TREND_POINTS) -> DataFrame:
     """Per machine: the newest ``n`` distinct readings and all readings at the newest time."""
     columns = schemas.TELEMETRY.names
@@ -56,13 +65,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     def before(name, schema):
         return tables.read_table_at(spark, f"{out_dir}/{name}", schema, KEY, batch_id - 1)
     known = before("registry", REGISTRY_SCHEMA)
-    changes = cut_lineage(registry_changes(read_table(spark, registry_path, schemas.EQUIPMENT), known))
+    changes = cut_lineage(gather(registry_changes(read_table(spark, registry_path, schemas.EQUIPMENT), known)))
     tables.upsert(spark, f"{out_dir}/registry", batch_id, changes, KEY)
 
-    fresh = batch.select(*KEPT_SCHEMA.names).where("ts IS NOT NULL")
-    touched = cut_lineage(fresh.select(KEY).union(changes.select(KEY)).distinct())
+    fresh = cut_lineage(gather(last_times(batch.select(*KEPT_SCHEMA.names).where("ts IS NOT NULL"), n)))
+    touched = cut_lineage(gather(fresh.select(KEY).union(changes.select(KEY)).distinct()))
     kept = before("kept", KEPT_SCHEMA).join(touched, KEY, "left_semi").select(*KEPT_SCHEMA.names)
-    kept = cut_lineage(keep_newest(kept.unionByName(fresh), n))
+    kept = cut_lineage(gather(keep_newest(kept.unionByName(fresh), n)))
     tables.upsert(spark, f"{out_dir}/kept", batch_id, kept, KEY)
 
     registry = tables.read_table_at(spark, f"{out_dir}/registry", REGISTRY_SCHEMA, KEY, batch_id)
